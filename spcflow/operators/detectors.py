@@ -17,10 +17,12 @@ def spc_flag(value: Column, deviation: Column, ucl: Column, lcl: Column) -> Colu
     """1 when the deviation is positive and the value lies strictly outside [lcl, ucl], else 0.
 
     A zero-deviation window never flags, even when rounding puts a value just outside equal
-    limits (three readings of 0.1 have a mean a hair above 0.1). A null value gives 0.
+    limits (three readings of 0.1 have a mean a hair above 0.1). A null or NaN value gives 0
+    (Spark orders NaN above every number, so it is excluded explicitly).
     """
     outside = (value > ucl) | (value < lcl)
-    return F.when((deviation > 0) & outside, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    return F.when((deviation > 0) & ~F.isnan(value) & outside, F.lit(1)).otherwise(
+        F.lit(0)).cast("long")
 
 
 def z_score(value: Column, mean: Column, deviation: Column) -> Column:
@@ -33,8 +35,9 @@ def z_score(value: Column, mean: Column, deviation: Column) -> Column:
 
 
 def z_flag(score: Column, threshold: float = config.Z_THRESHOLD) -> Column:
-    """1 when the score is strictly above the threshold, else 0 (null included)."""
-    return F.when(score > F.lit(threshold), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    """1 when the score is strictly above the threshold, else 0 (null and NaN included)."""
+    return F.when(~F.isnan(score) & (score > F.lit(threshold)), F.lit(1)).otherwise(
+        F.lit(0)).cast("long")
 
 
 def with_spc_flag(df: DataFrame, value_col: str) -> DataFrame:
