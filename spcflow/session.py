@@ -21,6 +21,7 @@ def local_session(app_name: str = "spcflow", cores: str = "*", shuffle_partition
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -61,3 +62,28 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = f"{root}/spcflow-stage/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED_ATTR = "_spcflow_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``spcflow`` importable by the Python workers of this session's executors.
+
+    Jobs whose tasks run Python (the isolation forest) pickle functions of this package; the
+    workers import it. The package is zipped once per SparkContext and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    holder = tempfile.mkdtemp(prefix="spcflow-pkg-")
+    archive = shutil.make_archive(os.path.join(holder, "spcflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="spcflow")
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)
