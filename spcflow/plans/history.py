@@ -24,6 +24,59 @@ from spcflow.session import checkpoint_root
 
 UTC = dt.timezone.utc
 
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs below.
+LATEST_PER_READING_SQL = """
+SELECT "timestamp", device_id, metric_name, metric_value, moving_avg, moving_stddev, z_score,
+       is_spc_anomaly, win_end
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY metric_name, device_id, "timestamp"
+    ORDER BY win_end DESC, metric_value DESC, moving_avg DESC, moving_stddev DESC,
+             z_score DESC, is_spc_anomaly DESC) AS rn
+  FROM sensor_metrics)
+WHERE rn = 1
+"""
+
+STORED_FLAG_AUDIT_SQL = """
+SELECT CAST(year(timezone('UTC', "timestamp")) * 100 + month(timezone('UTC', "timestamp"))
+            AS INTEGER) AS yyyymm,
+       count(*) AS row_count,
+       count(*) FILTER (WHERE is_spc_anomaly <> CASE
+           WHEN moving_stddev > 0 AND NOT isnan(metric_value)
+                AND (metric_value > moving_avg + 3 * moving_stddev
+                     OR metric_value < moving_avg - 3 * moving_stddev) THEN 1 ELSE 0 END)
+         AS spc_mismatch,
+       count(*) FILTER (WHERE CASE
+           WHEN isnan(z_score) AND isnan(zz) THEN false
+           WHEN isnan(z_score) OR isnan(zz) THEN true
+           ELSE abs(z_score - zz) > 1e-6 * greatest(1.0, abs(zz)) END) AS z_mismatch
+FROM (SELECT *, CASE WHEN moving_stddev = 0 THEN 0.0
+                     ELSE abs(metric_value - moving_avg) / moving_stddev END AS zz
+      FROM sensor_metrics)
+GROUP BY 1
+"""
+
+DAILY_METRIC_DRIFT_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY metric_name, device_id, "timestamp"
+      ORDER BY win_end DESC, metric_value DESC, moving_avg DESC, moving_stddev DESC,
+               z_score DESC, is_spc_anomaly DESC) AS rn
+    FROM sensor_metrics) WHERE rn = 1),
+daily AS (
+  SELECT metric_name, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS readings,
+         avg(CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END) AS daily_mean,
+         stddev_samp(CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END)
+           AS daily_stddev
+  FROM latest GROUP BY 1, 2)
+SELECT metric_name, day, readings, daily_mean, daily_stddev,
+       CASE WHEN day - lag(day) OVER w = 1 THEN daily_mean - lag(daily_mean) OVER w END
+         AS prev_day_delta
+FROM daily
+WINDOW w AS (PARTITION BY metric_name ORDER BY day)
+"""
+
 
 def _output_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)

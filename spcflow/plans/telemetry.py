@@ -136,29 +136,29 @@ def flagged_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def per_message_verdicts(scored: DataFrame) -> DataFrame:
+def per_message_verdicts(scored: DataFrame, with_latest: bool = False) -> DataFrame:
     """One row per message over its window rows: counts of windows and flags, earliest flagged
-    window, and the row of the latest window.
+    window, and (``with_latest``) the row of the latest window.
 
-    All window rows of a message come from one input row, so map-side partial aggregation
-    reduces them to one row per message before the shuffle.
+    The message's own fields depend only on its identity, so they are grouping keys rather
+    than ``first`` buffers; the buffers stay numeric and Spark keeps a hash aggregation. All
+    window rows of a message come from one input row, so map-side partial aggregation reduces
+    them to one row per message before the shuffle.
     """
     flagged_any = (F.col("is_spc_anomaly") == 1) | (F.col("is_z_score_outlier") == 1)
-    latest = F.struct("win_start", "win_end", "moving_avg", "moving_stddev", "z_score",
-                      "is_spc_anomaly", "is_z_score_outlier")
-    return scored.groupBy(*MESSAGE_KEY).agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("device_id").alias("device_id"),
-        F.first("metric_name").alias("metric_name"),
-        F.first("metric_value").alias("metric_value"),
+    aggs = [
         F.count(F.lit(1)).alias("windows"),
         F.sum("is_spc_anomaly").alias("spc_windows"),
         F.sum("is_z_score_outlier").alias("z_windows"),
         F.min(F.when(flagged_any, F.col("win_start"))).alias("first_flagged_start"),
-        F.max_by(latest, F.col("win_start")).alias("latest"),
         F.max("is_spc_anomaly").alias("any_spc"),
         F.max("is_z_score_outlier").alias("any_z"),
-    )
+    ]
+    if with_latest:
+        latest = F.struct("win_start", "win_end", "moving_avg", "moving_stddev", "z_score",
+                          "is_spc_anomaly", "is_z_score_outlier")
+        aggs.append(F.max_by(latest, F.col("win_start")).alias("latest"))
+    return scored.groupBy(*READING_COLUMNS).agg(*aggs)
 
 
 def mixed_verdict_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def mixed_verdict_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_final_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One verdict per reading, from the window that closes last, plus whether any window
     flagged it."""
-    verdicts = per_message_verdicts(scored_telemetry(spark, tables_dir))
+    verdicts = per_message_verdicts(scored_telemetry(spark, tables_dir), with_latest=True)
     return verdicts.select(
         *READING_COLUMNS,
         "latest.win_start", "latest.win_end", "latest.moving_avg", "latest.moving_stddev",
@@ -275,11 +275,9 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed device, raw rows, messages, distinct payloads, retried messages and the
     largest number of copies of one payload."""
     messages = read_messages(spark, table_path(tables_dir, TELEMETRY_MESSAGES))
-    per_message = messages.groupBy(*MESSAGE_IDENTITY).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-    )
+    # Copies agree in every column, so key and value are grouping keys of the identity.
+    per_message = messages.groupBy(*MESSAGE_IDENTITY, "key", "value").agg(
+        F.count(F.lit(1)).alias("raw_rows"))
     parsed = per_message.select(
         "raw_rows",
         F.col("key").cast("string").alias("message_key"),
@@ -369,14 +367,9 @@ def late_drops(readings: DataFrame, batch_interval: str = "1 minute",
     with_mark = batched.join(bounded_broadcast(marks, config.BROADCAST_MAX_ROWS), "batch_start")
     windows = assign_windows(with_mark, "timestamp", length, slide)
     dropped = F.coalesce(F.col("win_end") <= F.col("watermark"), F.lit(False))
-    per_message = windows.groupBy(*MESSAGE_KEY).agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("device_id").alias("device_id"),
-        F.first("metric_name").alias("metric_name"),
-        F.first("metric_value").alias("metric_value"),
-        F.first("received_at").alias("received_at"),
-        F.first("batch_start").alias("batch_start"),
-        F.first("watermark").alias("watermark"),
+    per_message = windows.groupBy(
+        *READING_COLUMNS, "received_at", "batch_start", "watermark"
+    ).agg(
         F.count(F.lit(1)).alias("windows"),
         F.count(F.when(dropped, True)).alias("dropped_windows"),
     )
