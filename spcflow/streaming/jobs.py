@@ -184,9 +184,12 @@ def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
         F.col("json_payload").alias("value"))
     valid = strictly_valid(landed).withWatermark("timestamp", delay)
     keys = ["sensor_id", "metric_type"]
+    # ``_end`` marks the end-of-input marker's windows; as an aggregate output its filter is
+    # not pushed below the watermark (see ``spcflow.streaming.monitor``).
     agg = valid.groupBy(window_of("timestamp", length, slide).alias("window"), *keys).agg(
         F.avg("reading").alias("moving_avg"),
-        F.coalesce(F.stddev_samp("reading"), F.lit(0.0)).alias("moving_stddev"))
+        F.coalesce(F.stddev_samp("reading"), F.lit(0.0)).alias("moving_stddev"),
+        F.max(F.col("metric_type") == F.lit(END_OF_INPUT_METRIC)).alias("_end"))
     lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
     baseline = agg.withColumns({"lcl": lcl, "ucl": ucl})
     expanded = valid.select(
@@ -197,8 +200,8 @@ def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
         "partition", "offset", "sensor_id", F.timestamp_micros("ts_us").alias("timestamp"),
         "reading", "metric_type", "json_payload", "kafka_received_at",
         F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),
-        "moving_avg", "moving_stddev", "ucl", "lcl",
-    ).where(F.col("metric_type") != END_OF_INPUT_METRIC)
+        "moving_avg", "moving_stddev", "ucl", "lcl", "_end",
+    ).where(~F.col("_end")).drop("_end")
     scored = with_z_score(with_spc_flag(joined, "reading"), "reading", threshold)
     return quarantined, scored
 

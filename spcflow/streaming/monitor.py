@@ -13,8 +13,9 @@ stream-stream join accepts only one event-time column per side.
 
 Append mode emits a window's rows once the watermark passes its end. A finite input ends with
 an end-of-input marker: a message whose event time lies far in the future and whose metric is
-``END_OF_INPUT_METRIC``. It advances the watermark so every real window closes, and is removed
-from all outputs.
+``END_OF_INPUT_METRIC``, sent in two consecutive micro-batches. The first advances the
+watermark so every real window closes; the second is the batch in which the closed windows are
+evicted and emitted. Markers are removed from all outputs.
 """
 
 from __future__ import annotations
@@ -72,12 +73,18 @@ def watermarked_readings(messages: DataFrame, delay: str = config.WATERMARK_DELA
 def streaming_baseline(readings: DataFrame, length: str = config.WINDOW_LENGTH,
                        slide: str = config.WINDOW_SLIDE, sigma: float = config.SIGMA,
                        keys: tuple[str, ...] = ("metric_name",)) -> DataFrame:
-    """Per window and key statistics of a watermarked stream, keeping the window struct."""
+    """Per window and key statistics of a watermarked stream, keeping the window struct.
+
+    ``_end`` marks the end-of-input marker's own windows. It is an aggregate output, so a filter
+    on it stays above the aggregation: filtering the marker by its metric name instead would be
+    pushed below the watermark by the optimizer, and the marker would never advance it.
+    """
     value = F.col("metric_value")
     agg = readings.groupBy(window_of("timestamp", length, slide).alias("window"), *keys).agg(
         F.avg(value).alias("moving_avg"),
         F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("moving_stddev"),
         F.count(value).alias("sample_count"),
+        F.max(F.col("metric_name") == F.lit(END_OF_INPUT_METRIC)).alias("_end"),
     )
     lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
     return agg.withColumns({"lcl": lcl, "ucl": ucl})
@@ -100,8 +107,8 @@ def monitor_rows(messages: DataFrame, length: str = config.WINDOW_LENGTH,
         "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "device_id",
         "metric_name", "metric_value", F.col("window.start").alias("win_start"),
         F.col("window.end").alias("win_end"), "moving_avg", "moving_stddev", "sample_count",
-        "ucl", "lcl",
-    ).where(F.col("metric_name") != END_OF_INPUT_METRIC)
+        "ucl", "lcl", "_end",
+    ).where(~F.col("_end")).drop("_end")
     return with_z_score(with_spc_flag(restored, "metric_value"), "metric_value", threshold)
 
 
@@ -116,6 +123,6 @@ def control_limit_stream(messages: DataFrame, length: str = config.WINDOW_LENGTH
     """Per-metric window baselines and limits, one row per closed window, in append mode."""
     readings = watermarked_readings(messages, delay)
     baseline = streaming_baseline(readings, length, slide, sigma)
-    return baseline.where(F.col("metric_name") != END_OF_INPUT_METRIC).select(
+    return baseline.where(~F.col("_end")).select(
         F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),
         "metric_name", "moving_avg", "moving_stddev", "sample_count", "lcl", "ucl")
