@@ -25,6 +25,8 @@ from spcflow.session import checkpoint_root
 UTC = dt.timezone.utc
 
 # Reference SQL (DuckDB, tables registered as views under their names) for the jobs below.
+# NaN tests compare the value's text with 'nan': DuckDB's isnan() and NaN equality miss some
+# NaN bit patterns stored in Parquet.
 LATEST_PER_READING_SQL = """
 SELECT "timestamp", device_id, metric_name, metric_value, moving_avg, moving_stddev, z_score,
        is_spc_anomaly, win_end
@@ -42,13 +44,13 @@ SELECT CAST(year(timezone('UTC', "timestamp")) * 100 + month(timezone('UTC', "ti
             AS INTEGER) AS yyyymm,
        count(*) AS row_count,
        count(*) FILTER (WHERE is_spc_anomaly <> CASE
-           WHEN moving_stddev > 0 AND NOT isnan(metric_value)
+           WHEN moving_stddev > 0 AND NOT lower(CAST(metric_value AS VARCHAR)) IN ('nan', '-nan')
                 AND (metric_value > moving_avg + 3 * moving_stddev
                      OR metric_value < moving_avg - 3 * moving_stddev) THEN 1 ELSE 0 END)
          AS spc_mismatch,
        count(*) FILTER (WHERE CASE
-           WHEN isnan(z_score) AND isnan(zz) THEN false
-           WHEN isnan(z_score) OR isnan(zz) THEN true
+           WHEN lower(CAST(z_score AS VARCHAR)) IN ('nan', '-nan') AND lower(CAST(zz AS VARCHAR)) IN ('nan', '-nan') THEN false
+           WHEN lower(CAST(z_score AS VARCHAR)) IN ('nan', '-nan') OR lower(CAST(zz AS VARCHAR)) IN ('nan', '-nan') THEN true
            ELSE abs(z_score - zz) > 1e-6 * greatest(1.0, abs(zz)) END) AS z_mismatch
 FROM (SELECT *, CASE WHEN moving_stddev = 0 THEN 0.0
                      ELSE abs(metric_value - moving_avg) / moving_stddev END AS zz
@@ -66,8 +68,8 @@ WITH latest AS (
     FROM sensor_metrics) WHERE rn = 1),
 daily AS (
   SELECT metric_name, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS readings,
-         avg(CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END) AS daily_mean,
-         stddev_samp(CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END)
+         avg(CASE WHEN lower(CAST(metric_value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE metric_value END) AS daily_mean,
+         stddev_samp(CASE WHEN lower(CAST(metric_value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE metric_value END)
            AS daily_stddev
   FROM latest GROUP BY 1, 2)
 SELECT metric_name, day, readings, daily_mean, daily_stddev,
