@@ -52,10 +52,17 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def distinct_messages(messages: DataFrame, identity: tuple[str, ...] = MESSAGE_IDENTITY) -> DataFrame:
     """Keep one row per message identity.
 
-    Copies agree in every column, so any representative is the message itself. This is a
-    hash aggregation on the identity, whose keys are spread evenly, with map-side combining.
+    Copies of a message agree in every column (and so do columns derived from them), so the
+    rows are de-duplicated on all their columns, which must include ``identity``. That is a
+    hash aggregation with keys only: it combines copies map-side and needs no sort, whereas
+    keeping one row per identity with ``dropDuplicates(identity)`` carries the other columns as
+    ``first`` buffers and falls back to a sort-based aggregation for text columns. The shuffle
+    is hashed on all columns, the identity among them, so keys spread evenly.
     """
-    return messages.dropDuplicates(list(identity))
+    missing = [c for c in identity if c not in messages.columns]
+    if missing:
+        raise ValueError(f"rows lack the identity columns {missing}")
+    return messages.distinct()
 
 
 def decoded(messages: DataFrame) -> DataFrame:
