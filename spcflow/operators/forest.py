@@ -200,44 +200,73 @@ def score_matrix(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
     return np.power(2.0, -mean_path / forest["norm"])
 
 
+def _score_frame(frame: pd.DataFrame, forests: dict, n_features: int, passthrough: list[str],
+                 score_col: str) -> pd.DataFrame:
+    """Scores of one pandas batch whose rows may belong to several models."""
+    scores = np.full(len(frame), np.nan)
+    for model, idx in frame.groupby(MODEL_COL).indices.items():
+        forest = forests.get(model)
+        if forest is None:
+            continue
+        x = frame[[f"_f{i}" for i in range(n_features)]].to_numpy("float64")[idx]
+        scores[idx] = score_matrix(x, forest)
+    out = frame[passthrough].copy()
+    out[score_col] = pd.Series(scores, index=frame.index).where(~np.isnan(scores))
+    return out
+
+
 def score_rows(rows: DataFrame, nodes: DataFrame, features: Sequence[str],
                model_keys: Sequence[str] = (), score_col: str = "iforest_score",
-               max_nodes: int = 5_000_000) -> DataFrame:
+               max_nodes: int = 5_000_000, identity: Sequence[str] | None = None,
+               rows_per_group: int = 200_000) -> DataFrame:
     """``rows`` with ``score_col``: the isolation score under its model (null without one).
 
-    The node table is bounded by trees * (2 * sample - 1) per model; it is checked against
-    ``max_nodes`` before being broadcast to the scoring tasks.
+    The node table is bounded by trees * (2 * sample - 1) per model. Up to ``max_nodes`` nodes
+    in all it is broadcast to the scoring tasks. Beyond that (very many models) the scoring is
+    shuffled instead: each model's rows are split into hash buckets of about
+    ``rows_per_group`` rows by ``identity``, the model's nodes are replicated once per bucket,
+    and each (model, bucket) group is scored on its own, so no group grows with the data.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    n_nodes = nodes.count()
-    if n_nodes > max_nodes:
-        raise ValueError(f"forest of {n_nodes} nodes exceeds the broadcast bound {max_nodes}; "
-                         "use fewer models or trees")
-    packed = _pack_forest(nodes.toPandas())
-    shared = spark.sparkContext.broadcast(packed)
     keyed = _model_column(rows, model_keys)
     n_features = len(features)
     with_features = keyed.select(
         "*", *[filled_feature(c).alias(f"_f{i}") for i, c in enumerate(features)])
     out_schema = T.StructType(keyed.schema.fields + [T.StructField(score_col, T.DoubleType())])
     passthrough = [f.name for f in keyed.schema.fields]
+    n_nodes = nodes.count()
+
+    if n_nodes <= max_nodes:
+        packed = _pack_forest(nodes.toPandas())
+        shared = spark.sparkContext.broadcast(packed)
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            forests = shared.value
+            for batch in batches:
+                yield _score_frame(batch, forests, n_features, passthrough, score_col)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forests = shared.value
-        for batch in batches:
-            scores = np.full(len(batch), np.nan)
-            for model, idx in batch.groupby(MODEL_COL).indices.items():
-                forest = forests.get(model)
-                if forest is None:
-                    continue
-                x = batch[[f"_f{i}" for i in range(n_features)]].to_numpy("float64")[idx]
-                scores[idx] = score_matrix(x, forest)
-            out = batch[passthrough].copy()
-            out[score_col] = pd.Series(scores, index=batch.index).where(~np.isnan(scores))
-            yield out
-
-    return with_features.mapInPandas(score, out_schema).drop(MODEL_COL)
+        return with_features.mapInPandas(score, out_schema).drop(MODEL_COL)
+
+    if not identity:
+        raise ValueError("scoring beyond the broadcast bound needs the row identity columns")
+    counts = keyed.groupBy(MODEL_COL).agg(F.count(F.lit(1)).alias("_n"))
+    buckets = counts.select(
+        MODEL_COL, F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_group)).alias("_b"))
+    bucketed = with_features.join(buckets, MODEL_COL).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in identity]), F.col("_b"))).drop("_b")
+    replicated = nodes.join(buckets, MODEL_COL).withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_b") - 1))).drop("_b")
+
+    def score_group(batch: pd.DataFrame, group_nodes: pd.DataFrame) -> pd.DataFrame:
+        if batch.empty:
+            return pd.DataFrame({name: pd.Series(dtype="object") for name in out_schema.names})
+        forests = _pack_forest(group_nodes) if not group_nodes.empty else {}
+        return _score_frame(batch, forests, n_features, passthrough, score_col)
+
+    scored = bucketed.groupBy(MODEL_COL, "_bucket").cogroup(
+        replicated.groupBy(MODEL_COL, "_bucket")).applyInPandas(score_group, out_schema)
+    return scored.drop(MODEL_COL)
 
 
 def flag_isolated(scored: DataFrame, score_col: str = "iforest_score",

@@ -38,7 +38,7 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def write_month_layout(rows: DataFrame, path: str, mode: str = "errorifexists",
-                       partitions: int | None = None) -> None:
+                       partitions: int | None = None, dynamic: bool = False) -> None:
     """Write rows partitioned by ``yyyymm``, sorted within files by metric, device and time.
 
     Rows are range-partitioned on the full sort key before writing, so a month with most of the
@@ -48,13 +48,14 @@ def write_month_layout(rows: DataFrame, path: str, mode: str = "errorifexists",
     sort_key = ["yyyymm", "metric_name", "device_id", "timestamp"]
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     laid_out = with_month(rows) if "yyyymm" not in rows.columns else rows
-    (
+    writer = (
         laid_out.repartitionByRange(n, *sort_key)
         .sortWithinPartitions(*sort_key)
         .write.mode(mode)
-        .partitionBy("yyyymm")
-        .parquet(path)
     )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("yyyymm").parquet(path)
 
 
 def merge_into_keyed_table(table_path: str, batch: DataFrame, first: bool) -> None:
@@ -74,5 +75,4 @@ def merge_into_keyed_table(table_path: str, batch: DataFrame, first: bool) -> No
         current = spark.read.parquet(table_path).join(months, "yyyymm", "left_semi")
         merged = current.select(*METRIC_COLUMNS, "yyyymm").unionByName(incoming)
     collapsed = stage(with_month(latest_versions(merged)), "metrics_merge")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_month_layout(collapsed, table_path, mode="overwrite")
+    write_month_layout(collapsed, table_path, mode="overwrite", dynamic=True)

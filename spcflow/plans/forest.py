@@ -24,7 +24,7 @@ def forest_scores(rows: DataFrame, model_keys: tuple[str, ...] = (),
     staged = stage(rows, "forest_input")
     nodes = stage(fit_forest(staged, features, identity, model_keys, trees, sample, seed),
                   "forest_nodes")
-    return score_rows(staged, nodes, features, model_keys)
+    return score_rows(staged, nodes, features, model_keys, identity=identity)
 
 
 def forest_flags(rows: DataFrame, model_keys: tuple[str, ...] = (), exact: bool = True,

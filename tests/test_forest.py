@@ -77,3 +77,16 @@ def test_exact_percentile_matches_numpy(spark, n):
     approx = approx_percentile(df, "v", 0.95).collect()[0].percentile
     rank = (vals <= approx).sum() / n
     assert abs(rank - 0.95) <= 0.001 + 1.0 / n
+
+
+def test_shuffled_scoring_matches_broadcast(spark):
+    df = _rows(spark, n=600, spikes=6)
+    groups = df.withColumn("grp", (F.col("id") % 3).cast("string"))
+    nodes = fit_forest(groups, ["metric_value", "z_score"], ["id"], ["grp"])
+    broadcast = score_rows(groups, nodes, ["metric_value", "z_score"], ["grp"])
+    shuffled = score_rows(groups, nodes, ["metric_value", "z_score"], ["grp"], max_nodes=10,
+                          identity=["id"], rows_per_group=50)
+    a = {r.id: r.iforest_score for r in broadcast.collect()}
+    b = {r.id: r.iforest_score for r in shuffled.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
