@@ -1,9 +1,11 @@
 """Reference SQL (DuckDB, input tables registered as views under their names) for the
-telemetry jobs, used by the tests to check the Spark jobs against an independent engine.
+telemetry and sensor jobs, used by the tests to check the Spark jobs against an independent
+engine and JSON parser.
 
-Each constant is the shared landing and scoring prelude (``sql/landed_telemetry.sql``: parse,
-one row per message, five 1-minute-sliding 5-minute windows, baselines, flags) followed by the
-query of one job.
+Each constant is a shared prelude followed by the query of one job. ``sql/landed_telemetry.sql``
+parses telemetry, keeps one row per message, expands five 1-minute-sliding 5-minute windows,
+and computes baselines and flags; ``sql/landed_readings.sql`` does the same for sensor readings,
+with strict validation and per-sensor baselines.
 """
 
 from __future__ import annotations
@@ -115,3 +117,68 @@ SELECT metric_name, count(*) AS messages,
        metric_name <> lower(regexp_replace(metric_name, '^\\s+|\\s+$', '', 'g')) AS variant
 FROM landed WHERE metric_name IS NOT NULL GROUP BY metric_name
 """
+
+
+_READINGS = open(os.path.join(os.path.dirname(__file__), "sql", "landed_readings.sql"),
+                 encoding="utf-8").read()
+
+READING_LANDING_SQL = _READINGS + """
+SELECT "partition", "offset", sensor_id, "timestamp", reading, metric_type, json_payload,
+       kafka_received_at FROM landed
+"""
+
+CORRUPT_READING_QUARANTINE_SQL = _READINGS + """
+SELECT "partition", "offset", json_payload AS "value" FROM landed
+WHERE sensor_id IS NULL OR reading IS NULL
+"""
+
+VALID_READINGS_SQL = _READINGS + """
+SELECT "partition", "offset", sensor_id, "timestamp", reading, metric_type, json_payload,
+       kafka_received_at FROM landed
+WHERE sensor_id IS NOT NULL AND reading IS NOT NULL
+"""
+
+STRICT_READING_VALIDATION_SQL = _READINGS + """
+SELECT "partition", "offset",
+       CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason,
+       sensor_id, "timestamp", reading, metric_type, json_payload
+FROM validated
+"""
+
+CORRUPT_REASON_COUNTS_SQL = _READINGS + """
+SELECT day, reason, messages, messages / sum(messages) OVER (PARTITION BY day) AS share
+FROM (SELECT CAST(timezone('UTC', kafka_received_at) AS DATE) AS day,
+             coalesce(reason, 'valid') AS reason, count(*) AS messages
+      FROM validated GROUP BY 1, 2)
+"""
+
+BASELINE_BY_SENSOR_SQL = _READINGS + """
+SELECT win_start, win_end, sensor_id, metric_type, moving_avg, moving_stddev, sample_count,
+       moving_avg - 3 * moving_stddev AS lcl, moving_avg + 3 * moving_stddev AS ucl
+FROM baseline
+"""
+
+SENSOR_BASELINE_JOIN_SQL = _READINGS + """
+SELECT "partition", "offset", sensor_id, "timestamp", reading, metric_type, json_payload,
+       kafka_received_at, win_start, win_end, moving_avg, moving_stddev, ucl, lcl
+FROM flagged
+"""
+
+SENSOR_CURRENT_LIMITS_SQL = _READINGS + """
+SELECT sensor_id, metric_type, win_start, win_end, moving_avg, moving_stddev, sample_count,
+       moving_avg - 3 * moving_stddev AS lcl, moving_avg + 3 * moving_stddev AS ucl
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, metric_type
+                                   ORDER BY win_start DESC) AS rn FROM baseline)
+WHERE rn = 1
+"""
+
+SENSOR_DAILY_FLAG_COUNTS_SQL = _READINGS + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, sensor_id, metric_type,
+       count(*) AS readings, sum(spc_rows) AS spc_rows, sum(z_rows) AS z_rows,
+       sum(flagged) AS flagged_readings
+FROM (SELECT "partition", "offset", "timestamp", sensor_id, metric_type,
+             sum(is_spc_anomaly) AS spc_rows, sum(is_z_score_outlier) AS z_rows,
+             max(greatest(is_spc_anomaly, is_z_score_outlier)) AS flagged
+      FROM flagged GROUP BY "partition", "offset", "timestamp", sensor_id, metric_type)
+GROUP BY 1, sensor_id, metric_type
+"""
