@@ -182,3 +182,48 @@ FROM (SELECT "partition", "offset", "timestamp", sensor_id, metric_type,
       FROM flagged GROUP BY "partition", "offset", "timestamp", sensor_id, metric_type)
 GROUP BY 1, sensor_id, metric_type
 """
+
+
+_DEAD_LETTERS = open(os.path.join(os.path.dirname(__file__), "sql", "dead_letters.sql"),
+                     encoding="utf-8").read()
+
+ARCHIVABLE_DEAD_LETTERS_SQL = _DEAD_LETTERS + """
+SELECT "topic", "partition", "offset", received_at, device_id, metric_name, payload
+FROM fields WHERE archivable
+"""
+
+REJECTED_DEAD_LETTERS_SQL = _DEAD_LETTERS + """
+SELECT "topic", "partition", "offset", received_at, payload AS "value"
+FROM fields WHERE NOT archivable
+"""
+
+DEAD_LETTER_TRIAGE_SQL = _DEAD_LETTERS + """
+SELECT "topic",
+       CASE WHEN scored THEN 'scored' WHEN archivable THEN 'object' ELSE 'rejected' END AS kind,
+       count(*) AS messages, count(DISTINCT device_id) AS devices,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM fields GROUP BY 1, 2
+"""
+
+ANOMALY_DEAD_LETTER_PARSE_SQL = _DEAD_LETTERS + """
+SELECT "partition", "offset", key_text AS message_key,
+       try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS "timestamp",
+       CASE WHEN json_type(j, '$.device_id') = 'VARCHAR' THEN json_extract_string(j, '$.device_id')
+            WHEN json_type(j, '$.device_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.device_id') AS VARCHAR) END AS device_id,
+       CASE WHEN json_type(j, '$.metric_name') = 'VARCHAR'
+            THEN json_extract_string(j, '$.metric_name') END AS metric_name,
+       try_cast(json_extract(j, '$.metric_value') AS DOUBLE) AS metric_value,
+       try_cast(json_extract(j, '$.moving_avg') AS DOUBLE) AS moving_avg,
+       try_cast(json_extract(j, '$.moving_stddev') AS DOUBLE) AS moving_stddev,
+       try_cast(json_extract(j, '$.z_score') AS DOUBLE) AS z_score,
+       CASE WHEN json_type(j, '$.is_spc_anomaly') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(j, '$.is_spc_anomaly') AS BIGINT) END AS is_spc_anomaly,
+       CASE WHEN json_type(j, '$.is_z_score_outlier') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(j, '$.is_z_score_outlier') AS BIGINT) END
+         AS is_z_score_outlier,
+       CASE WHEN json_type(j, '$.is_iforest_anomaly') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(j, '$.is_iforest_anomaly') AS BIGINT) END
+         AS is_iforest_anomaly
+FROM fields WHERE "topic" = 'dead-letter-queue' AND scored
+"""
