@@ -79,6 +79,25 @@ FROM daily
 WINDOW w AS (PARTITION BY metric_name ORDER BY day)
 """
 
+STORED_ROLLING_STDDEV_SQL = """
+WITH latest AS (""" + LATEST_PER_READING_SQL + """),
+rows AS (
+  SELECT device_id, "timestamp",
+         CASE WHEN lower(CAST(metric_value AS VARCHAR)) IN ('nan', '-nan', 'inf', '-inf',
+                                                             'infinity', '-infinity')
+              THEN NULL ELSE metric_value END AS v
+  FROM latest
+  WHERE metric_name = 'temperature'
+    AND "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+    AND "timestamp" < TIMESTAMPTZ '2024-02-01 00:00:00+00'),
+expanded AS (
+  SELECT *, to_timestamp((epoch_us("timestamp") // 60000000 - k) * 60) AS win_start
+  FROM (SELECT *, unnest(range(5)) AS k FROM rows))
+SELECT device_id, win_start, win_start + INTERVAL 5 MINUTE AS win_end, avg(v) AS moving_avg,
+       coalesce(stddev_samp(v), 0.0) AS moving_stddev, count(v) AS sample_count
+FROM expanded GROUP BY device_id, win_start
+"""
+
 
 def _output_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)

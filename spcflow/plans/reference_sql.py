@@ -227,3 +227,172 @@ SELECT "partition", "offset", key_text AS message_key,
          AS is_iforest_anomaly
 FROM fields WHERE "topic" = 'dead-letter-queue' AND scored
 """
+
+
+def _alert_id_sql(metric: str, device: str, event_time: str, window_start: str,
+                  anomaly: str) -> str:
+    """The alert id in SQL: MD5 of the identity as a JSON object (null fields omitted, times as
+    epoch microseconds), formatted 8-4-4-4-12."""
+    identity = (
+        "'{' || concat_ws(',', "
+        f"CASE WHEN {metric} IS NOT NULL THEN '\"m\":' || to_json({metric}) END, "
+        f"CASE WHEN {device} IS NOT NULL THEN '\"d\":' || to_json({device}) END, "
+        f"'\"t\":' || epoch_us({event_time}), "
+        f"'\"w\":' || epoch_us({window_start}), "
+        f"'\"a\":' || to_json({anomaly})) || '}}'"
+    )
+    h = f"md5({identity})"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) "
+            f"|| '-' || substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+
+
+WINDOW_ASSIGNMENT_SQL = _PRELUDE + """
+SELECT "partition", "offset", "timestamp", win_start, win_start + INTERVAL 5 MINUTE AS win_end
+FROM (SELECT *, to_timestamp((epoch_us("timestamp") // 60000000 - k) * 60) AS win_start
+      FROM (SELECT *, unnest(range(5)) AS k FROM landed WHERE "timestamp" IS NOT NULL))
+"""
+
+METRIC_BASELINE_JOIN_SQL = _PRELUDE + """
+SELECT "partition", "offset", "timestamp", device_id, metric_name, metric_value, win_start,
+       win_end, moving_avg, moving_stddev, sample_count, ucl, lcl
+FROM flagged
+"""
+
+DEVICE_SPC_FLAGS_SQL = _PRELUDE + """,
+dev_expanded AS (SELECT * FROM expanded WHERE device_id IS NOT NULL),
+dev_baseline AS (
+  SELECT win_start, device_id, metric_name, avg(metric_value) AS moving_avg,
+         coalesce(stddev_samp(metric_value), 0.0) AS moving_stddev,
+         count(metric_value) AS sample_count
+  FROM dev_expanded GROUP BY win_start, device_id, metric_name),
+dev_scored AS (
+  SELECT e."partition", e."offset", e."timestamp", e.device_id, e.metric_name, e.metric_value,
+         e.win_start, e.win_start + INTERVAL 5 MINUTE AS win_end, b.moving_avg, b.moving_stddev,
+         b.sample_count, b.moving_avg + 3 * b.moving_stddev AS ucl,
+         b.moving_avg - 3 * b.moving_stddev AS lcl,
+         CASE WHEN b.moving_stddev > 0
+                   AND (e.metric_value > b.moving_avg + 3 * b.moving_stddev
+                        OR e.metric_value < b.moving_avg - 3 * b.moving_stddev)
+              THEN 1 ELSE 0 END::BIGINT AS is_spc_anomaly,
+         CASE WHEN e.metric_value IS NULL THEN NULL WHEN b.moving_stddev = 0 THEN 0.0
+              ELSE abs(e.metric_value - b.moving_avg) / b.moving_stddev END AS z_score
+  FROM dev_expanded e JOIN dev_baseline b USING (win_start, device_id, metric_name))
+SELECT *, CASE WHEN z_score > 3.5 THEN 1 ELSE 0 END::BIGINT AS is_z_score_outlier
+FROM dev_scored
+"""
+
+ALERT_RECORDS_SQL = _PRELUDE + """,
+alerts AS (
+  SELECT *, 'SPC_3SIGMA' AS anomaly_type, 1 AS anomaly_code FROM flagged
+  WHERE is_spc_anomaly = 1
+  UNION ALL
+  SELECT *, 'Z_SCORE_OUTLIER', 2 FROM flagged WHERE is_z_score_outlier = 1)
+SELECT "partition", "offset", win_start, anomaly_type,
+       """ + _alert_id_sql("metric_name", "device_id", '"timestamp"', "win_start",
+                           "anomaly_type") + """ AS alert_id,
+       date_trunc('millisecond', "timestamp") AS "timestamp", device_id, metric_name,
+       metric_value AS observed_value, ucl, lcl, CAST(anomaly_code AS INTEGER) AS anomaly_code
+FROM alerts
+"""
+
+ALERTS_BY_DETECTOR_DAY_SQL = _PRELUDE + """,
+alerts AS (
+  SELECT *, 'SPC_3SIGMA' AS anomaly_type FROM flagged WHERE is_spc_anomaly = 1
+  UNION ALL
+  SELECT *, 'Z_SCORE_OUTLIER' FROM flagged WHERE is_z_score_outlier = 1)
+SELECT CAST(timezone('UTC', date_trunc('millisecond', "timestamp")) AS DATE) AS day,
+       anomaly_type, metric_name, count(*) AS alerts,
+       count(DISTINCT ("partition", "offset")) AS readings,
+       count(DISTINCT device_id) AS devices
+FROM alerts GROUP BY 1, anomaly_type, metric_name
+"""
+
+TOP_ANOMALOUS_DEVICES_SQL = _PRELUDE + """,
+per_message AS (
+  SELECT "partition", "offset", device_id, max(is_spc_anomaly) AS spc
+  FROM flagged WHERE device_id IS NOT NULL GROUP BY "partition", "offset", device_id),
+per_device AS (
+  SELECT device_id, sum(spc) AS flagged, count(*) AS readings
+  FROM per_message GROUP BY device_id HAVING sum(spc) > 0)
+SELECT CAST(row_number() OVER (ORDER BY flagged DESC, device_id ASC) AS INTEGER)
+         AS device_rank, device_id, flagged, readings
+FROM per_device ORDER BY flagged DESC, device_id ASC LIMIT 10
+"""
+
+DETECTOR_RECALL_BY_FAULT_SQL = _PRELUDE + """,
+per_reading AS (
+  SELECT device_id, metric_name, "timestamp" AS injected_at,
+         max(CASE WHEN metric_value IS NOT NULL THEN 1 ELSE 0 END) AS delivered,
+         max(is_spc_anomaly) AS spc, max(is_z_score_outlier) AS z
+  FROM flagged GROUP BY device_id, metric_name, "timestamp"),
+matched AS (
+  SELECT f.fault_type, p.delivered, p.spc, p.z
+  FROM fault_injections f
+  LEFT JOIN per_reading p
+    ON f.device_id = p.device_id AND f.metric_name = p.metric_name
+   AND f.injected_at = p.injected_at),
+per_type AS (
+  SELECT fault_type, count(*) AS faults,
+         count(*) FILTER (WHERE delivered = 1) AS delivered,
+         count(*) FILTER (WHERE spc = 1) AS caught_spc,
+         count(*) FILTER (WHERE z = 1) AS caught_z
+  FROM matched GROUP BY fault_type)
+SELECT fault_type, 'SPC_3SIGMA' AS detector, faults, delivered, caught_spc AS caught,
+       caught_spc / faults AS recall FROM per_type
+UNION ALL
+SELECT fault_type, 'Z_SCORE_OUTLIER', faults, delivered, caught_z, caught_z / faults
+FROM per_type
+"""
+
+REDELIVERY_DEDUP_SQL = _PRELUDE + """
+SELECT "partition", "offset", received_at, message_key, json_payload, "timestamp", device_id,
+       metric_name, metric_value
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY message_key, json_payload
+        ORDER BY received_at, "partition", "offset") AS rn
+      FROM landed WHERE json_payload IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT "partition", "offset", received_at, message_key, json_payload, "timestamp", device_id,
+       metric_name, metric_value
+FROM landed WHERE json_payload IS NULL
+"""
+
+REDELIVERY_REPORT_SQL = _PRELUDE + """,
+raw AS (
+  SELECT "topic", "partition", "offset", "key", "value", count(*) AS raw_rows
+  FROM telemetry_messages GROUP BY ALL),
+per_message AS (
+  SELECT r.raw_rows, r."key", r."value", l.device_id
+  FROM raw r JOIN landed l USING ("partition", "offset")),
+pairs AS (
+  SELECT device_id, "key", "value", sum(raw_rows) AS raw_rows, count(*) AS copies
+  FROM per_message GROUP BY device_id, "key", "value")
+SELECT device_id, sum(raw_rows) AS raw_rows, sum(copies) AS messages,
+       count(*) FILTER (WHERE "value" IS NOT NULL) AS payloads,
+       coalesce(sum(copies - 1) FILTER (WHERE "value" IS NOT NULL), 0) AS retried,
+       coalesce(max(copies) FILTER (WHERE "value" IS NOT NULL), 0) AS max_copies
+FROM pairs GROUP BY device_id
+"""
+
+
+def _alert_backfill_sql() -> str:
+    from spcflow.plans.history import LATEST_PER_READING_SQL
+    return """
+WITH latest AS (""" + LATEST_PER_READING_SQL + """),
+alerts AS (
+  SELECT *, 'SPC_3SIGMA' AS anomaly_type, 1 AS anomaly_code FROM latest
+  WHERE is_spc_anomaly = 1
+  UNION ALL
+  SELECT *, 'Z_SCORE_OUTLIER', 2 FROM latest
+  WHERE lower(CAST(z_score AS VARCHAR)) NOT IN ('nan', '-nan') AND z_score > 3.5)
+SELECT metric_name, device_id, "timestamp", anomaly_type,
+       """ + _alert_id_sql("metric_name", "device_id", '"timestamp"',
+                           "(win_end - INTERVAL 5 MINUTE)", "anomaly_type") + """ AS alert_id,
+       metric_value AS observed_value, moving_avg + 3 * moving_stddev AS ucl,
+       moving_avg - 3 * moving_stddev AS lcl, CAST(anomaly_code AS INTEGER) AS anomaly_code
+FROM alerts
+"""
+
+
+ALERT_BACKFILL_SQL = _alert_backfill_sql()
