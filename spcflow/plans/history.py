@@ -98,6 +98,14 @@ SELECT device_id, win_start, win_start + INTERVAL 5 MINUTE AS win_end, avg(v) AS
 FROM expanded GROUP BY device_id, win_start
 """
 
+METRICS_MONTH_LAYOUT_SQL = """
+SELECT "timestamp", device_id, metric_name, metric_value, moving_avg, moving_stddev, z_score,
+       is_spc_anomaly, win_end,
+       CAST(year(timezone('UTC', "timestamp")) * 100 + month(timezone('UTC', "timestamp"))
+            AS INTEGER) AS yyyymm
+FROM sensor_metrics
+"""
+
 
 def _output_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)

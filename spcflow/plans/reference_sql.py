@@ -396,3 +396,39 @@ FROM alerts
 
 
 ALERT_BACKFILL_SQL = _alert_backfill_sql()
+
+
+SCORED_METRICS_LOAD_SQL = _PRELUDE + """
+SELECT date_trunc('millisecond', "timestamp") AS "timestamp", device_id, metric_name,
+       metric_value, moving_avg, moving_stddev, z_score, is_spc_anomaly, win_end,
+       CAST(year(timezone('UTC', date_trunc('millisecond', "timestamp"))) * 100
+            + month(timezone('UTC', date_trunc('millisecond', "timestamp"))) AS INTEGER)
+         AS yyyymm
+FROM flagged
+"""
+
+CORRUPT_TOPIC_MESSAGES_SQL = _READINGS + """
+SELECT "partition", "offset", CAST(NULL AS VARCHAR) AS "key", json_payload AS "value"
+FROM validated WHERE reason IS NOT NULL
+"""
+
+DEAD_LETTER_REPLAY_SQL = _DEAD_LETTERS + """
+SELECT "topic", "partition", "offset", received_at, key_text, payload AS value_text FROM fields
+"""
+
+DEAD_LETTER_ARCHIVE_SQL = _DEAD_LETTERS + """
+SELECT "topic", "partition", "offset",
+       strftime(timezone('UTC', received_at), '%Y') AS "year",
+       strftime(timezone('UTC', received_at), '%m') AS "month",
+       strftime(timezone('UTC', received_at), '%d') AS "day",
+       device_id, metric_name,
+       'year=' || strftime(timezone('UTC', received_at), '%Y')
+         || '/month=' || strftime(timezone('UTC', received_at), '%m')
+         || '/day=' || strftime(timezone('UTC', received_at), '%d')
+         || '/' || device_id || '/' || metric_name || '_alert_'
+         || strftime(timezone('UTC', received_at), '%Y%m%d-%H%M%S') || '-'
+         || lpad(CAST(epoch_us(received_at) % 1000000 AS VARCHAR), 6, '0') || '.json'
+         AS archive_key,
+       payload
+FROM fields WHERE archivable
+"""
