@@ -25,3 +25,7 @@ SENSOR_DEAD_LETTER_TOPIC = "sensors-dead-letter"
 # Largest number of rows a derived side (baselines, per-group statistics) may have before
 # a join stops broadcasting it and falls back to a shuffled join.
 BROADCAST_MAX_ROWS = 1_000_000
+
+# Salts of a shuffled or streaming join of readings to their window baselines: one hot key's
+# readings are spread over this many partitions (the baseline side is replicated as often).
+JOIN_SALT_BUCKETS = 8

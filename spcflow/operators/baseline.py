@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spcflow import config
-from spcflow.operators.joins import bounded_broadcast
+from spcflow.operators.joins import salted_join
 from spcflow.operators.windows import window_of
 
 
@@ -68,12 +68,15 @@ def window_baseline(df: DataFrame, keys: Sequence[str], value_col: str,
 def attach_baseline(events: DataFrame, baseline: DataFrame, keys: Sequence[str],
                     time_col: str = "timestamp", length: str = config.WINDOW_LENGTH,
                     slide: str = config.WINDOW_SLIDE,
-                    broadcast_max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+                    broadcast_max_rows: int = config.BROADCAST_MAX_ROWS,
+                    salt_source: Sequence[str] = ("partition", "offset"),
+                    salt_buckets: int = config.JOIN_SALT_BUCKETS) -> DataFrame:
     """Each event with a time and non-null keys, once per window containing it, with that
     window's baseline (inner join on win_start and the keys).
 
     ``baseline`` should be materialised (see ``spcflow.session.stage``): its row count decides
-    whether it is broadcast or joined by a shuffle.
+    whether it is broadcast. Beyond the bound the join shuffles, salted by the events' identity
+    (``salt_source``) so that one hot key's window does not land in a single task.
     """
     present = F.col(time_col).isNotNull()
     for key in keys:
@@ -84,5 +87,7 @@ def attach_baseline(events: DataFrame, baseline: DataFrame, keys: Sequence[str],
         .withColumn("win_start", F.col("_win.start"))
         .drop("_win")
     )
-    side = bounded_broadcast(baseline, broadcast_max_rows)
-    return expanded.join(side, ["win_start", *keys], "inner")
+    if baseline.isStreaming or baseline.count() > broadcast_max_rows:
+        return salted_join(expanded, baseline, ["win_start", *keys], list(salt_source),
+                           salt_buckets)
+    return expanded.join(F.broadcast(baseline), ["win_start", *keys], "inner")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spcflow import config
 from spcflow.functions.payloads import land_readings, land_telemetry
 from spcflow.operators.deadletters import is_archivable, with_archive_fields, with_archive_key
+from spcflow.operators.joins import salted_join
 from spcflow.operators.routing import alert_rows, keyed_json_messages, with_route
 from spcflow.operators.validation import strictly_quarantined, strictly_valid
 from spcflow.plans.forest import forest_flags
@@ -196,7 +197,8 @@ def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
         "partition", "offset", "sensor_id", "reading", "metric_type", "json_payload",
         "kafka_received_at", F.unix_micros("timestamp").alias("ts_us"),
         window_of("timestamp", length, slide).alias("window"))
-    joined = expanded.join(baseline, ["window", *keys], "inner").select(
+    joined = salted_join(expanded, baseline, ["window", *keys], ["partition", "offset"],
+                         config.JOIN_SALT_BUCKETS).select(
         "partition", "offset", "sensor_id", F.timestamp_micros("ts_us").alias("timestamp"),
         "reading", "metric_type", "json_payload", "kafka_received_at",
         F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),

@@ -30,6 +30,7 @@ from spcflow import config
 from spcflow.functions.payloads import land_telemetry
 from spcflow.operators.baseline import control_limits
 from spcflow.operators.detectors import with_spc_flag, with_z_score
+from spcflow.operators.joins import salted_join
 from spcflow.operators.windows import window_of
 
 END_OF_INPUT_METRIC = "__end_of_input__"
@@ -92,9 +93,15 @@ def streaming_baseline(readings: DataFrame, length: str = config.WINDOW_LENGTH,
 
 def monitor_rows(messages: DataFrame, length: str = config.WINDOW_LENGTH,
                  slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY,
-                 sigma: float = config.SIGMA, threshold: float = config.Z_THRESHOLD) -> DataFrame:
+                 sigma: float = config.SIGMA, threshold: float = config.Z_THRESHOLD,
+                 salt_buckets: int = config.JOIN_SALT_BUCKETS) -> DataFrame:
     """Reading-window rows with baseline, SPC flag, z-score and z flag, from a message stream
-    (or a batch of messages, where nothing is late)."""
+    (or a batch of messages, where nothing is late).
+
+    The join state of one (window, metric) holds every reading of that metric in the window; it
+    is salted by message identity into ``salt_buckets`` state partitions so a hot metric does
+    not pile up in one. The salt count is part of the state layout: keep it across restarts.
+    """
     readings = watermarked_readings(messages, delay)
     baseline = streaming_baseline(readings, length, slide, sigma)
     expanded = readings.select(
@@ -102,7 +109,8 @@ def monitor_rows(messages: DataFrame, length: str = config.WINDOW_LENGTH,
         F.unix_micros("timestamp").alias("ts_us"),
         window_of("timestamp", length, slide).alias("window"),
     )
-    joined = expanded.join(baseline, ["window", "metric_name"], "inner")
+    joined = salted_join(expanded, baseline, ["window", "metric_name"], ["partition", "offset"],
+                         salt_buckets)
     restored = joined.select(
         "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "device_id",
         "metric_name", "metric_value", F.col("window.start").alias("win_start"),

@@ -82,3 +82,17 @@ def test_sliding_rows_per_event(spark):
     assert joined.count() == 60 * 5
     assert joined.where((F.col("timestamp") < F.col("win_start"))
                         | (F.col("timestamp") >= F.col("win_end"))).count() == 0
+
+
+def test_salted_shuffle_join_equals_broadcast(spark):
+    # one hot metric holds most rows; the shuffled join salts it over several partitions
+    payloads = [reading(1.0 + (i % 5), seconds=i, metric="hot" if i % 4 else "cold")
+                for i in range(400)]
+    landed = land_telemetry(messages(spark, payloads))
+    base = window_baseline(landed, ["metric_name"], "metric_value")
+    broadcast = attach_baseline(landed, base, ["metric_name"])
+    salted = attach_baseline(landed, base, ["metric_name"], broadcast_max_rows=0, salt_buckets=4)
+    cols = ["partition", "offset", "win_start", "moving_avg", "moving_stddev", "sample_count"]
+    assert sorted(map(tuple, broadcast.select(*cols).collect())) == sorted(
+        map(tuple, salted.select(*cols).collect()))
+    assert salted.count() == 400 * 5
