@@ -261,3 +261,47 @@ def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
         F.col("json_payload").alias("value"))
     return _start(quarantined, path, checkpoint, sink_format=sink_format,
                   sink_options=sink_options, available_now=available_now)
+
+
+def await_any(queries: list[StreamingQuery]) -> None:
+    """Block until any of the queries stops (or fails), then stop the others, so a job made of
+    several sinks over one input runs and ends as one unit; a failure is raised."""
+    if not queries:
+        return
+    spark = queries[0].sparkSession
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        spark.streams.resetTerminated()
+    for query in queries:
+        error = query.exception()
+        if error is not None:
+            raise error
+
+
+def start_clean_metrics_jdbc(messages: DataFrame, url: str, checkpoint: str,
+                             table: str = "sensor_metrics",
+                             properties: dict[str, str] | None = None,
+                             available_now: bool = True) -> StreamingQuery:
+    """Detection with clean rows appended to a JDBC metrics table per micro-batch (one forest
+    per micro-batch, as in ``start_detect_and_route``)."""
+    from spcflow.sinks.tables import write_metrics_jdbc
+    scored = monitor_rows(messages)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            if kept.isEmpty():
+                return
+            routed = with_route(forest_flags(kept.drop("sample_count")))
+            write_metrics_jdbc(routed.where(F.col("route") == "clean"), url, table, properties)
+        finally:
+            kept.unpersist()
+
+    writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -48,3 +48,15 @@ def test_keyed_merge_equals_collapse(spark, scratch_dir):
     key = ["metric_name", "device_id", "timestamp", "win_end", "moving_avg"]
     assert sorted(map(tuple, table.select(*key).collect())) == sorted(
         map(tuple, expected.select(*key).collect()))
+
+
+def test_range_read_prunes_months(spark, scratch_dir):
+    from spcflow.operators.history import write_month_layout
+    from spcflow.plans.history import read_history_range
+    path = scratch_dir + "/layout"
+    write_month_layout(_rows(spark), path)
+    rows = read_history_range(spark, path, "m", dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc),
+                              dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))
+    files = rows.inputFiles()
+    assert files and all("/yyyymm=202402/" in f for f in files)
+    assert rows.count() == 1
