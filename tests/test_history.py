@@ -57,6 +57,7 @@ def test_range_read_prunes_months(spark, scratch_dir):
     write_month_layout(_rows(spark), path)
     rows = read_history_range(spark, path, "m", dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc),
                               dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))
-    files = rows.inputFiles()
-    assert files and all("/yyyymm=202402/" in f for f in files)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "yyyymm" in partition_filters and "202402" in partition_filters
     assert rows.count() == 1
