@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spcflow import config
 from spcflow.operators.forest import fit_forest, flag_isolated, score_rows
 from spcflow.plans.telemetry import Z_COLUMNS, scored_telemetry
-from spcflow.session import checkpoint_root, stage
+from spcflow.session import stage, table_location
 
 FEATURES = ["metric_value", "z_score"]
 ROW_IDENTITY = ["partition", "offset", "win_start"]
@@ -65,8 +65,6 @@ def iforest_model_fit(spark: SparkSession, tables_dir: str, path: str | None = N
     """Fit the forest on scored telemetry and persist its node table (trees, splits, leaf
     sizes) for scoring later data; returns the stored table."""
     nodes = fit_forest(stage(_scored(spark, tables_dir), "forest_input"), FEATURES, ROW_IDENTITY)
-    root = path or f"{checkpoint_root(spark)}/spcflow-models/iforest"
-    import uuid
-    out = path or f"{root}-{uuid.uuid4().hex}"
+    out = path or table_location(spark, "iforest_model")
     nodes.withColumnRenamed("_model", "model").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from spcflow import config
 from spcflow.functions.identity import alert_id, anomaly_code
 from spcflow.functions.payloads import finite_or_null
-from spcflow.functions.timekeys import yyyymm
+from spcflow.functions.timekeys import utc_date, yyyymm
 from spcflow.operators.baseline import control_limits, window_baseline
 from spcflow.operators.history import (
     METRIC_COLUMNS,
@@ -20,7 +19,7 @@ from spcflow.operators.history import (
     write_month_layout,
 )
 from spcflow.plans.tables import SENSOR_METRICS, table_path
-from spcflow.session import checkpoint_root
+from spcflow.session import table_location
 
 UTC = dt.timezone.utc
 
@@ -107,13 +106,6 @@ FROM sensor_metrics
 """
 
 
-def _output_path(spark: SparkSession, label: str) -> str:
-    root = checkpoint_root(spark)
-    if root is None:
-        raise ValueError("writing a table needs spark.checkpoint.dir or an explicit path")
-    return f"{root}/spcflow-tables/{label}-{uuid.uuid4().hex}"
-
-
 def stored_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored metrics table as it was appended, duplicates included."""
     return spark.read.parquet(table_path(tables_dir, SENSOR_METRICS)).select(*METRIC_COLUMNS)
@@ -165,7 +157,7 @@ def stored_rolling_stddev(spark: SparkSession, tables_dir: str, metric: str = "t
 def metrics_month_layout(spark: SparkSession, tables_dir: str, path: str | None = None
                          ) -> DataFrame:
     """Stored history rewritten partitioned by month and sorted by metric, device and time."""
-    out = path or _output_path(spark, "metrics_month_layout")
+    out = path or table_location(spark, "metrics_month_layout")
     write_month_layout(stored_metrics(spark, tables_dir), out)
     return spark.read.parquet(out).select(*METRIC_COLUMNS, "yyyymm")
 
@@ -202,7 +194,7 @@ def daily_metric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean and deviation per stored metric and the change from the previous day."""
     rows = latest_per_reading(spark, tables_dir).withColumn(
         "value", F.when(F.isnan("metric_value"), F.lit(None)).otherwise(F.col("metric_value")))
-    daily = rows.groupBy("metric_name", F.to_date("timestamp").alias("day")).agg(
+    daily = rows.groupBy("metric_name", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("value").alias("daily_mean"),
         F.stddev_samp("value").alias("daily_stddev"),
@@ -240,7 +232,7 @@ def stored_flag_audit(spark: SparkSession, tables_dir: str, sigma: float = confi
 def metrics_table_upsert(spark: SparkSession, tables_dir: str, path: str | None = None
                          ) -> DataFrame:
     """Stored rows merged month by month, oldest first, into a keyed metrics table."""
-    out = path or _output_path(spark, "metrics_keyed")
+    out = path or table_location(spark, "metrics_keyed")
     rows = stored_metrics(spark, tables_dir).withColumn("_m", yyyymm(F.col("timestamp")))
     # The batch list is one small value per month of history, not data.
     months = sorted(r[0] for r in rows.select("_m").distinct().collect())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spcflow import config
 from spcflow.functions.payloads import TELEMETRY_SCHEMA, land_telemetry, parse_json
+from spcflow.functions.timekeys import utc_hour_start
 from spcflow.operators.baseline import attach_baseline, window_baseline
 from spcflow.operators.detectors import with_spc_flag, with_z_score
 from spcflow.operators.windows import assign_windows
@@ -229,7 +230,7 @@ def hourly_metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("timestamp").isNotNull() & F.col("metric_name").isNotNull())
     value = F.col("metric_value")
     return rows.groupBy(
-        F.date_trunc("hour", "timestamp").alias("hour_start"), "device_id", "metric_name"
+        utc_hour_start(F.col("timestamp")).alias("hour_start"), "device_id", "metric_name"
     ).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(value).alias("value_count"),

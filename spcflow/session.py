@@ -87,3 +87,11 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="spcflow")
     sc.addPyFile(archive)
     setattr(sc, _SHIPPED_ATTR, True)
+
+
+def table_location(spark: SparkSession, label: str) -> str:
+    """A new folder for a table a job writes when the caller names none: under the shared
+    checkpoint folder, or else under the session's warehouse folder (where Spark keeps its
+    managed tables)."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/spcflow-tables/{label}-{uuid.uuid4().hex}"
