@@ -49,6 +49,17 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+def parsed_once(text: Column, schema: T.StructType) -> Column:
+    """A generator yielding one row with the parsed struct in column ``data``.
+
+    Parsing is the costly step. Selecting ``from_json`` as a plain column lets the optimizer
+    push later filters on its fields (null checks, validation) below the projection, copying
+    the parse into each predicate, so a payload would be parsed several times. A filter on a
+    generator's output stays above the generator, so the payload is parsed exactly once.
+    """
+    return F.inline(F.array(F.struct(parse_json(text, schema).alias("data"))))
+
+
 def land_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed telemetry rows, one per message row, keeping the raw text and broker metadata.
 
@@ -57,7 +68,6 @@ def land_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     count as null. Text is kept exactly.
     """
     payload = F.col("value").cast("string")
-    parsed = parse_json(payload, TELEMETRY_SCHEMA)
     return messages.select(
         *keep,
         "partition",
@@ -65,7 +75,7 @@ def land_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("message_key"),
         payload.alias("json_payload"),
-        parsed.alias("data"),
+        parsed_once(payload, TELEMETRY_SCHEMA),
     ).select(
         "partition", "offset", "received_at", "message_key", "json_payload",
         F.col("data.timestamp").alias("timestamp"),
@@ -84,12 +94,11 @@ def land_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     finiteness is checked by the validation step. Any ``keep`` columns are passed through.
     """
     payload = F.col("value").cast("string")
-    parsed = parse_json(payload, READING_SCHEMA)
     return messages.select(
         *keep,
         "partition",
         "offset",
-        parsed.alias("data"),
+        parsed_once(payload, READING_SCHEMA),
         payload.alias("json_payload"),
         F.col("timestamp").alias("kafka_received_at"),
     ).select(
