@@ -184,19 +184,30 @@ def _pack_forest(nodes: pd.DataFrame) -> dict[str, dict[str, np.ndarray]]:
 
 
 def score_matrix(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
-    """Anomaly scores of rows ``x`` (rows x features) under one packed forest."""
-    n_trees = forest["feature"].shape[0]
-    trees = np.arange(n_trees)[:, None]
-    node = np.zeros((n_trees, len(x)), dtype="int64")
-    rows = np.arange(len(x))[None, :]
+    """Anomaly scores of rows ``x`` (rows x features) under one packed forest.
+
+    All trees advance together one level at a time; node arrays are read with flat ``take``
+    lookups (tree offset + node), and the loop stops once every row has reached a leaf.
+    """
+    n_trees, width = forest["feature"].shape
+    feature = forest["feature"].ravel().astype(np.int32)
+    split = forest["split"].ravel()
+    left = forest["left"].ravel().astype(np.int32)
+    right = forest["right"].ravel().astype(np.int32)
+    columns = x.T
+    base = (np.arange(n_trees, dtype=np.int32) * width)[:, None]
+    node = np.broadcast_to(base, (n_trees, len(x))).copy()
     for _ in range(forest["depth"]):
-        feat = forest["feature"][trees, node]
+        feat = np.take(feature, node)
         internal = feat >= 0
-        value = x[rows, np.where(internal, feat, 0)]
-        go_left = value < forest["split"][trees, node]
-        child = np.where(go_left, forest["left"][trees, node], forest["right"][trees, node])
-        node = np.where(internal, child, node)
-    mean_path = forest["leaf_path"][trees, node].mean(axis=0)
+        if not internal.any():
+            break
+        value = np.broadcast_to(columns[0], node.shape)
+        for j in range(1, columns.shape[0]):
+            value = np.where(feat == j, columns[j], value)
+        child = np.where(value < np.take(split, node), np.take(left, node), np.take(right, node))
+        node = np.where(internal, base + child, node)
+    mean_path = np.take(forest["leaf_path"].ravel(), node).mean(axis=0)
     return np.power(2.0, -mean_path / forest["norm"])
 
 

@@ -90,3 +90,17 @@ def test_shuffled_scoring_matches_broadcast(spark):
     b = {r.id: r.iforest_score for r in shuffled.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+@pytest.mark.parametrize("interpolation", ["linear", "nearest_rank"])
+def test_exact_percentile_refinement_passes(spark, interpolation):
+    # a band smaller than the input forces histogram passes; ties and a spike included
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.normal(size=3000).round(2), np.full(500, 0.5), [1e6]])
+    df = spark.createDataFrame([(float(x),) for x in vals], "v double")
+    got = exact_percentile(df, "v", 0.95, interpolation=interpolation, buckets=16,
+                           band_rows=50).collect()[0].percentile
+    if interpolation == "linear":
+        assert got == pytest.approx(np.percentile(vals, 95), abs=1e-12)
+    else:
+        assert got == np.sort(vals)[int(np.ceil(0.95 * len(vals) - 1e-9)) - 1]
