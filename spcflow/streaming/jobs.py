@@ -222,6 +222,10 @@ def run_sensor_pipeline(messages: DataFrame, output_path: str, dead_letter_path:
     ``output_format="kafka"`` and the topic and brokers in the options.
     """
     quarantined, scored = sensor_streams(messages)
+    if dead_letter_format == "kafka":
+        # A Kafka sink reads a ``partition`` column as the target partition: publish key and
+        # value only.
+        quarantined = quarantined.select("key", "value")
     dlq = _start(quarantined, dead_letter_path, f"{checkpoint_root}/dead_letters",
                  sink_format=dead_letter_format, sink_options=dead_letter_options,
                  available_now=available_now)
@@ -259,6 +263,8 @@ def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
     quarantined = strictly_quarantined(land_readings(messages)).select(
         "partition", "offset", F.lit(None).cast("string").alias("key"),
         F.col("json_payload").alias("value"))
+    if sink_format == "kafka":
+        quarantined = quarantined.select("key", "value")
     return _start(quarantined, path, checkpoint, sink_format=sink_format,
                   sink_options=sink_options, available_now=available_now)
 
