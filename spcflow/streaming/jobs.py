@@ -269,19 +269,28 @@ def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
                   sink_options=sink_options, available_now=available_now)
 
 
-def await_any(queries: list[StreamingQuery]) -> None:
-    """Block until any of the queries stops (or fails), then stop the others, so a job made of
-    several sinks over one input runs and ends as one unit; a failure is raised."""
+def await_any(queries: list[StreamingQuery], poll_seconds: float = 2.0) -> None:
+    """Block until any of ``queries`` stops (or fails), then stop the others, so a job made of
+    several sinks over one input runs and ends as one unit; a failure is raised.
+
+    Only the given queries are watched: other queries of the session, running or finished,
+    do not end the wait.
+    """
     if not queries:
         return
-    spark = queries[0].sparkSession
+    slice_seconds = max(poll_seconds / len(queries), 0.1)
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            for query in queries:
+                if query.awaitTermination(slice_seconds):
+                    break
+    except Exception:
+        # A failed query raises here; its error is raised below, once the others have stopped.
+        pass
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-        spark.streams.resetTerminated()
     for query in queries:
         error = query.exception()
         if error is not None:

@@ -102,3 +102,17 @@ def test_restart_equals_uninterrupted(spark, scratch_dir):
     resumed = _run(spark, parts, f"{scratch_dir}/out2", f"{scratch_dir}/cp2")
     assert resumed.count() == expected.count() == 1500
     assert resumed.exceptAll(expected).count() == 0
+
+
+def test_await_any_ends_job_when_one_query_stops(spark, scratch_dir):
+    from spcflow.streaming.jobs import _start, await_any
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    _steady(spark, src)
+    stream = read_message_stream(spark, src, max_files_per_trigger=1)
+    finite = _start(stream.select("offset"), f"{scratch_dir}/a", f"{scratch_dir}/cpa")
+    endless = _start(stream.select("offset"), f"{scratch_dir}/b", f"{scratch_dir}/cpb",
+                     available_now=False)
+    await_any([finite, endless])
+    assert not finite.isActive and not endless.isActive
+    assert spark.read.parquet(f"{scratch_dir}/a").count() == 300
