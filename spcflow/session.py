@@ -46,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
+_STAGED: dict[str, list[str]] = {}
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Materialise ``df`` once and return a DataFrame reading the materialised rows.
 
@@ -61,9 +64,25 @@ def stage(df: DataFrame, label: str) -> DataFrame:
         return kept
     path = f"{root}/spcflow-stage/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _STAGED.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.parquet(path)
 
 
+def release_staged(spark: SparkSession) -> int:
+    """Delete the staged tables this process wrote for the session's application, and only
+    those, once the DataFrames reading them are no longer needed. Returns how many were
+    removed. Uses the Hadoop file system of each path, so shared storage works too."""
+    paths = _STAGED.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(hadoop_conf).delete(target, True):
+            removed += 1
+    return removed
+
+
 _SHIPPED_ATTR = "_spcflow_shipped"
 
 

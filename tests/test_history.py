@@ -61,3 +61,21 @@ def test_range_read_prunes_months(spark, scratch_dir):
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "yyyymm" in partition_filters and "202402" in partition_filters
     assert rows.count() == 1
+
+
+def test_release_staged_removes_only_staged_tables(spark, scratch_dir):
+    import os
+
+    from spcflow.session import checkpoint_root, release_staged, stage
+    release_staged(spark)
+    kept = scratch_dir + "/kept"
+    _rows(spark).write.parquet(kept)
+    staged = stage(_rows(spark), "release_check")
+    assert staged.count() == 6
+    root = checkpoint_root(spark).replace("file:", "")
+    before = os.listdir(root + "/spcflow-stage")
+    assert any(name.startswith("release_check-") for name in before)
+    assert release_staged(spark) == 1
+    after = os.listdir(root + "/spcflow-stage")
+    assert not any(name.startswith("release_check-") for name in after)
+    assert os.path.isdir(kept)
