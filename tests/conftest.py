@@ -19,6 +19,9 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
+    from spcflow.session import release_staged
+
+    release_staged(session)
     session.stop()
 
 
