@@ -15,6 +15,7 @@ from spcflow.llm.language import identify_language
 from spcflow.llm.licenses import scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
+from spcflow.llm.similarity_join import join_similar
 from spcflow.llm.token_counts import count_tokens
 from spcflow.llm.vector_search import top_inner_products
 
@@ -64,6 +65,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                          _table(spark, tables_dir, "labels"))
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their five-word shingles."""
+    return join_similar(_table(spark, tables_dir, "documents"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents carry license or copyright notices, where, and which licenses."""
     return scan_licenses(_table(spark, tables_dir, "documents"))
