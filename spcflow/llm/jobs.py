@@ -15,6 +15,7 @@ from spcflow.llm.language import identify_language
 from spcflow.llm.licenses import scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
+from spcflow.llm.repeats import remove_repeats
 from spcflow.llm.similarity_join import join_similar
 from spcflow.llm.token_counts import count_tokens
 from spcflow.llm.vector_search import top_inner_products
@@ -83,3 +84,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which documents exceed a context of 4096 tokens."""
     return count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document once passages of 100 bytes that occur earlier are removed."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
