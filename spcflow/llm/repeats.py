@@ -29,8 +29,6 @@ ANCHOR = 32
 PIECE = 2 << 20
 #: Stretches whose suffixes are sorted together.
 TASK_STRETCHES = 20_000
-#: A side of a join up to this size is sent to all tasks; a larger one is shuffled.
-BROADCAST_BYTES = 64 << 20
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -129,8 +127,18 @@ def repeat_groups(stretches: list[bytes], length: int = LENGTH) -> Iterator[tupl
                 stack.append((height, left))
 
 
-def _small(side: DataFrame, rows_bytes: int) -> DataFrame:
-    return F.broadcast(side) if rows_bytes <= BROADCAST_BYTES else side
+def merge_spans(keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple:
+    """The same spans as few rows: those of one text that touch or overlap become one."""
+    order = np.lexsort((begins, keys))
+    keys, begins, ends = keys[order], begins[order], ends[order]
+    if not len(keys):
+        return keys, begins, ends
+    # texts laid out one after the other, so that one running maximum serves them all
+    base = np.cumsum(np.append(0, keys[1:] != keys[:-1])) * (int(ends.max()) + 1)
+    reached = np.maximum.accumulate(ends + base)
+    first = np.flatnonzero(np.append(True, (begins + base)[1:] > reached[:-1]))
+    last = np.append(first[1:], len(keys)) - 1
+    return keys[first], begins[first], reached[last] - base[last]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
@@ -183,8 +191,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
     covered = met.filter("repeated").select("key", "begin", (F.col("begin") + F.col("size"))
                                             .alias("end"))
     spans = stage(covered.unionByName(_compared(filled, met.filter("not repeated"), length))
-                  .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "end")))
-                                      .alias("spans")), "spans")
+                  .groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -194,10 +201,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
                 kept, at, runs = [], 0, 0
                 if found.is_valid:
                     begins, ends = (pc.struct_field(found.values, i).to_numpy() for i in (0, 1))
-                    ends = np.maximum.accumulate(ends)
-                    first = np.flatnonzero(np.append(True, begins[1:] > ends[:-1]))
-                    last = np.append(first[1:], len(begins)) - 1
-                    for begin, end in zip(begins[first].tolist(), ends[last].tolist(), strict=True):
+                    spans = merge_spans(np.zeros(len(begins), np.int64), begins, ends)
+                    for begin, end in zip(*(x.tolist() for x in spans[1:]), strict=True):
                         kept.append(value[at:begin])
                         at, runs = end, runs + 1
                 kept = b"".join([*kept, value[at:]])
@@ -213,7 +218,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
             for kept in cut([batch]):
                 yield kept.append_column("row", batch.column("row"))
 
-    weight = spans.agg(F.sum(F.size("spans") * 24 + 32)).first()[0] or 0
     schema = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     if keep_row:
         others = [c for c in docs.columns if c != text]
@@ -221,15 +225,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
         result, schema = cut_rows, f"{schema}, row {rows.schema['row'].dataType.simpleString()}"
     else:
         rows, result = filled, cut
-    return (rows.join(_small(spans, weight), "key", "left").mapInArrow(result, schema)
+    return (rows.join(spans, "key", "left").mapInArrow(result, schema)
             .withColumnRenamed("key", key))
 
 
 def _compared(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """Compare stretches that share an anchor but differ. ``asked`` has each distinct stretch at
     its earliest place; returns the spans in them that also start earlier."""
-    total = asked.count()
-    tasks = max(1, round(total / TASK_STRETCHES))
+    tasks = max(1, round(asked.count() / TASK_STRETCHES))
     wanted = asked.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "anchor"))
                                       .alias("asked"))
 
@@ -246,15 +249,15 @@ def _compared(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
 
     def searched(table: pa.Table) -> pa.Table:
         keys, begins = table.column("key").to_numpy(), table.column("begin").to_numpy()
-        found = []
+        found = set()
         for size, places in repeat_groups(table.column("stretch").to_pylist(), length):
-            hits = sorted((keys[at], begins[at] + offset) for at, offset in places)
-            found += [(key, begin, begin + size) for key, begin in hits[1:] if
-                      (key, begin) != hits[0]]
-        columns = zip(*set(found), strict=True) if found else ((), (), ())
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["key", "begin", "end"])
+            hits = [(keys[at], begins[at] + offset) for at, offset in places]
+            earliest = min(hits)
+            found.update((*hit, hit[1] + size) for hit in hits if hit != earliest)
+        spans = merge_spans(*np.array(list(found), np.int64).reshape(-1, 3).T)
+        return pa.table([pa.array(column) for column in spans], names=["key", "begin", "end"])
 
-    return (texts.join(_small(wanted, total * 32), "key").select("key", "text", "asked")
+    return (texts.join(wanted, "key").select("key", "text", "asked")
             .mapInArrow(read, "key long, begin long, anchor long, stretch binary")
             .withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).drop("anchor")
             .groupBy("task").applyInArrow(searched, "key long, begin long, end long"))
