@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 from spcflow import config
 from spcflow.session import ship_package
 
-EULER_GAMMA = 0.5772156649015329
 MODEL_COL = "_model"
 NODE_FIELDS = [
     ("tree", T.IntegerType()),
@@ -48,13 +47,13 @@ NODE_FIELDS = [
 
 
 def average_path(n: np.ndarray | float) -> np.ndarray:
-    """c(n): the average path length of an unsuccessful search in a binary search tree of n
-    points; c(1) = 0 (and below), c(2) = 1."""
+    """c(n) = 2 H(n - 1) - 2 (n - 1) / n, with H the exact harmonic number: the average path
+    length of an unsuccessful search in a binary search tree of n points; 0 for n below 2."""
     n = np.asarray(n, dtype="float64")
     out = np.zeros_like(n)
-    big = n > 2
-    out[big] = 2.0 * (np.log(n[big] - 1.0) + EULER_GAMMA) - 2.0 * (n[big] - 1.0) / n[big]
-    out[n == 2] = 1.0
+    many = n > 1
+    harmonic = np.cumsum(1.0 / np.arange(1, max(2, int(n.max(initial=0)))))
+    out[many] = 2.0 * harmonic[n[many].astype(int) - 2] - 2.0 * (n[many] - 1.0) / n[many]
     return out
 
 

@@ -43,14 +43,14 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
     return writer.start()
 
 
-def distinct_stream_messages(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
+def distinct_stream_messages(messages: DataFrame) -> DataFrame:
     """One row per message identity in a stream whose copies are equal in every column.
 
-    Copies share their broker time, so de-duplicating within a broker-time watermark keeps the
-    state bounded: an identity is forgotten once broker time has moved ``delay`` past it.
+    No message is ever too late: partitions may lag behind each other by any time, and a topic may
+    be read from its start. The price is state that keeps every identity (three small columns per
+    message), so long-running jobs need a state store on disk, such as RocksDB.
     """
-    return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        list(MESSAGE_IDENTITY))
+    return messages.dropDuplicates(list(MESSAGE_IDENTITY))
 
 
 def start_spc_monitor(messages: DataFrame, path: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -66,18 +66,18 @@ def start_control_limits(messages: DataFrame, path: str, checkpoint: str, **kw
 
 
 def start_telemetry_landing(messages: DataFrame, path: str, checkpoint: str,
-                            dedup_delay: str = "1 hour", **kw) -> StreamingQuery:
+                            **kw) -> StreamingQuery:
     """Land the telemetry topic as typed rows, one per message identity, nothing dropped for
     lateness or bad payloads."""
-    distinct = distinct_stream_messages(messages, dedup_delay)
+    distinct = distinct_stream_messages(messages)
     landed = land_telemetry(distinct)
     return _start(landed, path, checkpoint, **kw)
 
 
 def start_dead_letter_replay(messages: DataFrame, path: str, checkpoint: str,
-                             dedup_delay: str = "1 hour", **kw) -> StreamingQuery:
+                            **kw) -> StreamingQuery:
     """Replay dead letters as decoded text records, one per message identity."""
-    distinct = distinct_stream_messages(messages, dedup_delay)
+    distinct = distinct_stream_messages(messages)
     records = distinct.select(
         "topic", "partition", "offset", F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("key_text"),
@@ -86,11 +86,11 @@ def start_dead_letter_replay(messages: DataFrame, path: str, checkpoint: str,
 
 
 def start_dead_letter_archive(messages: DataFrame, archive_path: str, rejects_path: str,
-                              checkpoint_root: str, dedup_delay: str = "1 hour", **kw
+                              checkpoint_root: str, **kw
                               ) -> tuple[StreamingQuery, StreamingQuery]:
     """Archive dead letters as JSON lines partitioned by date, device and metric, and keep the
     rejects as a second output. Each sink has its own checkpoint under ``checkpoint_root``."""
-    distinct = distinct_stream_messages(messages, dedup_delay)
+    distinct = distinct_stream_messages(messages)
     letters = distinct.select(
         "topic", "partition", "offset", F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"))
@@ -258,9 +258,9 @@ def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
                              sink_format: str = "parquet",
                              sink_options: dict[str, str] | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Stateless forwarding of strictly quarantined sensor payloads, unchanged and unkeyed, to
-    the sensor dead-letter output, with its own checkpoint."""
-    quarantined = strictly_quarantined(land_readings(messages)).select(
+    """Forward strictly quarantined sensor payloads, unchanged and unkeyed, to the sensor
+    dead-letter output, once per message identity, with its own checkpoint."""
+    quarantined = strictly_quarantined(land_readings(distinct_stream_messages(messages))).select(
         "partition", "offset", F.lit(None).cast("string").alias("key"),
         F.col("json_payload").alias("value"))
     if sink_format == "kafka":

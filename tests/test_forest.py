@@ -30,7 +30,9 @@ def _scores(spark, df):
 def test_average_path():
     assert average_path(np.array([1.0, 2.0]))[0] == 0.0
     assert average_path(np.array([2.0]))[0] == 1.0
-    assert average_path(np.array([256.0]))[0] == pytest.approx(10.2448, abs=1e-3)
+    assert average_path(np.array([3.0]))[0] == pytest.approx(5 / 3)
+    harmonic = sum(1 / i for i in range(1, 256))
+    assert average_path(np.array([256.0]))[0] == pytest.approx(2 * harmonic - 2 * 255 / 256)
 
 
 def test_scores_repeatable_and_rank_spikes(spark):
@@ -104,3 +106,21 @@ def test_exact_percentile_refinement_passes(spark, interpolation):
         assert got == pytest.approx(np.percentile(vals, 95), abs=1e-12)
     else:
         assert got == np.sort(vals)[int(np.ceil(0.95 * len(vals) - 1e-9)) - 1]
+
+
+def test_percentile_of_ties(spark):
+    """More equal values than may be ranked at once need no extra passes."""
+    from spcflow.operators import quantiles
+
+    passes, refine = [], quantiles._refine
+    quantiles._refine = lambda *args: passes.append(1) or refine(*args)
+    try:
+        rows = [(float(v),) for v in [1, 2, *[3] * 2000, *[4] * 2000, 5]]
+        df = spark.createDataFrame(rows, "v double")
+        for p, expected in ((0.4, 3.0), (0.9, 4.0)):
+            passes.clear()
+            got = quantiles.exact_percentile(df, "v", p, interpolation="nearest_rank",
+                                             band_rows=100).first()["percentile"]
+            assert got == expected and len(passes) <= 2
+    finally:
+        quantiles._refine = refine

@@ -116,3 +116,26 @@ def test_await_any_ends_job_when_one_query_stops(spark, scratch_dir):
     await_any([finite, endless])
     assert not finite.isActive and not endless.isActive
     assert spark.read.parquet(f"{scratch_dir}/a").count() == 300
+
+
+def test_lagging_partitions_lose_no_message(spark, scratch_dir):
+    """Messages that reach the stream hours behind others come through once, made up for the
+    test: four files, the later ones with older broker times, and one message sent twice."""
+    import datetime as dt
+
+    from spcflow.sources.messages import MESSAGE_SCHEMA
+    from spcflow.streaming.jobs import start_dead_letter_replay
+
+    start = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+    rows = [(None, bytearray(b"{}"), "letters", part, offset,
+             start - dt.timedelta(hours=5 * part, minutes=-offset))
+            for part in range(4) for offset in range(10)]
+    for part in range(4):
+        batch = [r for r in rows if r[3] == part] + rows[:1]
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/in")
+    stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1")
+              .parquet(f"{scratch_dir}/in"))
+    start_dead_letter_replay(stream, f"{scratch_dir}/out", f"{scratch_dir}/state").awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out").select("partition", "offset").collect()
+    assert sorted(map(tuple, got)) == [(part, offset) for part in range(4) for offset in range(10)]
