@@ -139,8 +139,10 @@ def _search(points: DataFrame, facts, is_query: Column, k: int, key: str) -> lis
         scores = np.where(ids[:, None] == sampled_ids, -np.inf, matrix @ sampled.T)
         floor = (np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k
                  else np.full(len(ids), -np.inf))
+        # queries keep a zero in the added coordinate, so inner products stay as they are
+        flat = np.column_stack([matrix, np.zeros(len(matrix))])
         sent = spark.sparkContext.broadcast(
-            (ids, matrix, _distances(_lifted(matrix, most), pivots), floor, most, k))
+            (ids, matrix, _distances(flat, pivots), floor, most, k))
         found.append(index.mapInArrow(_searcher(sent, key),
                                       f"query_id long, `{key}` long, score long"))
     return found
