@@ -26,9 +26,11 @@ from spcflow.session import ship_package, stage
 LENGTH = 100
 ANCHOR = 32
 #: Bytes hashed at a time; longer texts are cut into overlapping pieces.
-PIECE = 2 << 20
+PIECE = 1 << 20
 #: Stretches whose suffixes are sorted together.
-TASK_STRETCHES = 20_000
+TASK_STRETCHES = 8_000
+#: Suffixes compared at a time, so that only their sorting needs all of them in memory.
+BLOCK = 1 << 14
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -96,12 +98,16 @@ def repeat_groups(stretches: list[bytes], length: int = LENGTH) -> Iterator[tupl
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     flat = np.append(table.ravel(), np.zeros(widest, np.uint8))
     suffixes = np.lib.stride_tricks.sliding_window_view(flat, widest)[owner * widest + offset]
-    suffixes[np.arange(widest) >= (sizes[owner] - offset)[:, None]] = 0
+    left = sizes[owner] - offset
+    for low in range(0, len(suffixes), BLOCK):
+        suffixes[low:low + BLOCK][np.arange(widest) >= left[low:low + BLOCK, None]] = 0
     array = np.argsort(suffixes.view(f"S{widest}")[:, 0], kind="stable")
-    ranked = suffixes[array]
-    same = ranked[1:] == ranked[:-1]
-    same &= ranked[1:] > 0
-    common = np.where(same.all(axis=1), widest, same.argmin(axis=1))
+    common = np.empty(max(0, len(array) - 1), np.int64)
+    for low in range(0, len(common), BLOCK):
+        ranked = suffixes[array[low:low + BLOCK + 1]]
+        same = (ranked[1:] == ranked[:-1]) & (ranked[1:] > 0)
+        common[low:low + BLOCK] = np.where(same.all(axis=1), widest, same.argmin(axis=1))
+    del suffixes
     owner, offset = owner[array], offset[array]
     # what stands before a suffix; a stretch's begin differs from everything
     before = np.where(offset > 0, table[owner, offset - 1].astype(np.int64), -1 - owner)
