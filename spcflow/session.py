@@ -9,6 +9,9 @@ count of a derived side before deciding to broadcast it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-_STAGED: dict[str, list[str]] = {}
+_STAGED: dict[str, list[str | DataFrame]] = {}
+_SCOPE: ContextVar[list[str | DataFrame] | None] = ContextVar("staged_in_block", default=None)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -58,25 +62,52 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
+    scope = _SCOPE.get()
+    staged = scope if scope is not None else _STAGED.setdefault(
+        spark.sparkContext.applicationId, [])
     if root is None:
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        staged.append(kept)
         kept.count()
         return kept
     path = f"{root}/spcflow-stage/{label}-{uuid.uuid4().hex}"
+    staged.append(path)
     df.write.mode("errorifexists").parquet(path)
-    _STAGED.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def staged_for_block(spark: SparkSession) -> Iterator[None]:
+    """Release whatever ``stage`` materialises inside the block when it ends, also after an error.
+
+    For work that repeats, such as micro-batches: results must be written before the block ends.
+    Blocks of other threads are not affected.
+    """
+    made: list[str | DataFrame] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        _release(spark, made)
+
+
 def release_staged(spark: SparkSession) -> int:
-    """Delete the staged tables this process wrote for the session's application, and only
+    """Delete the staged tables this process made for the session's application, and only
     those, once the DataFrames reading them are no longer needed. Returns how many were
     removed. Uses the Hadoop file system of each path, so shared storage works too."""
-    paths = _STAGED.pop(spark.sparkContext.applicationId, [])
+    return _release(spark, _STAGED.pop(spark.sparkContext.applicationId, []))
+
+
+def _release(spark: SparkSession, staged: list[str | DataFrame]) -> int:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    for path in paths:
+    for path in staged:
+        if isinstance(path, DataFrame):
+            path.unpersist()
+            removed += 1
+            continue
         target = jvm.org.apache.hadoop.fs.Path(path)
         if target.getFileSystem(hadoop_conf).delete(target, True):
             removed += 1

@@ -15,13 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 from spcflow import config
 from spcflow.functions.payloads import land_readings, land_telemetry
 from spcflow.operators.deadletters import is_archivable, with_archive_fields, with_archive_key
+from spcflow.operators.detectors import with_spc_flag, with_z_score
 from spcflow.operators.joins import salted_join
 from spcflow.operators.routing import alert_rows, keyed_json_messages, with_route
 from spcflow.operators.validation import strictly_quarantined, strictly_valid
 from spcflow.plans.forest import forest_flags
+from spcflow.plans.routing import ROUTED_COLUMNS, SENSOR_SCORED_COLUMNS
+from spcflow.session import stage, staged_for_block
 from spcflow.sinks.tables import write_alerts_batch, write_metrics_batch
 from spcflow.sources.messages import MESSAGE_IDENTITY
-from spcflow.streaming.monitor import END_OF_INPUT_METRIC, monitor_rows, spc_monitor_stream
+from spcflow.streaming.monitor import (
+    monitor_rows,
+    once_per_window,
+    spc_monitor_stream,
+    streaming_baseline,
+)
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
@@ -123,6 +131,29 @@ def start_streaming_alerts(messages: DataFrame, alerts_path: str, checkpoint: st
     return writer.start()
 
 
+def start_scored_metrics(messages: DataFrame, metrics_path: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Every scored reading-window row, flagged or not, appended to the metrics table as windows
+    close; a micro-batch written again replaces its own rows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_metrics_batch(batch, metrics_path, batch_id)
+
+    writer = (monitor_rows(messages).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _publish(messages: DataFrame, path: str, batch_id: int, sink_format: str,
+             options: dict[str, str] | None) -> None:
+    """Send one micro-batch's topic messages to Kafka, or write them under their batch id."""
+    if sink_format == "kafka":
+        messages.write.format("kafka").options(**(options or {})).save()
+    else:
+        messages.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
 def start_detect_and_route(messages: DataFrame, routed_path: str, anomaly_path: str,
                            metrics_path: str, checkpoint: str,
                            anomaly_sink_format: str = "parquet",
@@ -142,21 +173,14 @@ def start_detect_and_route(messages: DataFrame, routed_path: str, anomaly_path:
         try:
             if kept.isEmpty():
                 return
-            routed = with_route(forest_flags(kept.drop("sample_count"))).withColumn(
-                "batch_id", F.lit(batch_id).cast("long"))
-            routed = routed.persist()
-            routed.write.mode("overwrite").parquet(f"{routed_path}/batch_id={batch_id}")
-            anomalies = keyed_json_messages(
-                routed.where(F.col("route") == "anomaly").drop("batch_id"), "device_id")
-            if anomaly_sink_format == "kafka":
-                writer = anomalies.write.format("kafka")
-                for key, value in (anomaly_sink_options or {}).items():
-                    writer = writer.option(key, value)
-                writer.save()
-            else:
-                anomalies.write.mode("overwrite").parquet(f"{anomaly_path}/batch_id={batch_id}")
-            write_metrics_batch(routed.where(F.col("route") == "clean"), metrics_path, batch_id)
-            routed.unpersist()
+            with staged_for_block(batch.sparkSession):
+                routed = stage(with_route(forest_flags(kept.drop("sample_count"))), "routed")
+                routed.write.mode("overwrite").parquet(f"{routed_path}/batch_id={batch_id}")
+                anomalies = routed.where(F.col("route") == "anomaly")
+                _publish(keyed_json_messages(anomalies.select(*ROUTED_COLUMNS), "device_id"),
+                         anomaly_path, batch_id, anomaly_sink_format, anomaly_sink_options)
+                write_metrics_batch(routed.where(F.col("route") == "clean"), metrics_path,
+                                    batch_id)
         finally:
             kept.unpersist()
 
@@ -166,6 +190,13 @@ def start_detect_and_route(messages: DataFrame, routed_path: str, anomaly_path:
     return writer.start()
 
 
+def quarantined_messages(messages: DataFrame) -> DataFrame:
+    """Strictly invalid sensor messages with their original text, once per message identity."""
+    return strictly_quarantined(land_readings(distinct_stream_messages(messages))).select(
+        "partition", "offset", F.lit(None).cast("string").alias("key"),
+        F.col("json_payload").alias("value"))
+
+
 def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
                    slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY,
                    sigma: float = config.SIGMA, threshold: float = config.Z_THRESHOLD
@@ -175,28 +206,11 @@ def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
     Quarantined: strictly invalid messages with their original text. Scored: valid readings
     with their sensor baseline, SPC flag, z-score and z flag, emitted as windows close.
     """
-    from spcflow.operators.baseline import control_limits
-    from spcflow.operators.detectors import with_spc_flag, with_z_score
-    from spcflow.operators.windows import window_of
-
-    landed = land_readings(messages)
-    quarantined = strictly_quarantined(landed).select(
-        "partition", "offset", F.lit(None).cast("string").alias("key"),
-        F.col("json_payload").alias("value"))
-    valid = strictly_valid(landed).withWatermark("timestamp", delay)
+    quarantined = quarantined_messages(messages)
+    valid = strictly_valid(land_readings(messages)).withWatermark("timestamp", delay)
     keys = ["sensor_id", "metric_type"]
-    # ``_end`` marks the end-of-input marker's windows; as an aggregate output its filter is
-    # not pushed below the watermark (see ``spcflow.streaming.monitor``).
-    agg = valid.groupBy(window_of("timestamp", length, slide).alias("window"), *keys).agg(
-        F.avg("reading").alias("moving_avg"),
-        F.coalesce(F.stddev_samp("reading"), F.lit(0.0)).alias("moving_stddev"),
-        F.max(F.col("metric_type") == F.lit(END_OF_INPUT_METRIC)).alias("_end"))
-    lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
-    baseline = agg.withColumns({"lcl": lcl, "ucl": ucl})
-    expanded = valid.select(
-        "partition", "offset", "sensor_id", "reading", "metric_type", "json_payload",
-        "kafka_received_at", F.unix_micros("timestamp").alias("ts_us"),
-        window_of("timestamp", length, slide).alias("window"))
+    expanded = once_per_window(valid, length, slide)
+    baseline = streaming_baseline(expanded, sigma, tuple(keys), "reading", "metric_type")
     joined = salted_join(expanded, baseline, ["window", *keys], ["partition", "offset"],
                          config.JOIN_SALT_BUCKETS).select(
         "partition", "offset", "sensor_id", F.timestamp_micros("ts_us").alias("timestamp"),
@@ -213,13 +227,15 @@ def run_sensor_pipeline(messages: DataFrame, output_path: str, dead_letter_path:
                         output_options: dict[str, str] | None = None,
                         dead_letter_format: str = "parquet",
                         dead_letter_options: dict[str, str] | None = None,
+                        rows_path: str | None = None,
                         available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """The sensor job: corrupt payloads unchanged to the dead-letter output (stateless), and
     valid readings scored with limits and three detectors to the output, as JSON messages.
 
     Two queries share the input; each has its own checkpoint under ``checkpoint_root``
     (``dead_letters`` and ``enriched``) and resumes from it after a stop. With Kafka, pass
-    ``output_format="kafka"`` and the topic and brokers in the options.
+    ``output_format="kafka"`` and the topic and brokers in the options. With ``rows_path`` the
+    scored rows are also kept there as a table.
     """
     quarantined, scored = sensor_streams(messages)
     if dead_letter_format == "kafka":
@@ -235,15 +251,12 @@ def run_sensor_pipeline(messages: DataFrame, output_path: str, dead_letter_path:
         try:
             if kept.isEmpty():
                 return
-            flagged = forest_flags(kept, features=["reading", "z_score"])
-            if output_format == "kafka":
-                writer = keyed_json_messages(flagged, None).write.format("kafka")
-                for key, value in (output_options or {}).items():
-                    writer = writer.option(key, value)
-                writer.save()
-            else:
-                flagged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-                    "overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+            with staged_for_block(batch.sparkSession):
+                flagged = stage(forest_flags(kept, features=["reading", "z_score"]), "flagged")
+                if rows_path:
+                    flagged.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
+                _publish(keyed_json_messages(flagged.select(*SENSOR_SCORED_COLUMNS), None),
+                         output_path, batch_id, output_format, output_options)
         finally:
             kept.unpersist()
 
@@ -260,9 +273,7 @@ def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Forward strictly quarantined sensor payloads, unchanged and unkeyed, to the sensor
     dead-letter output, once per message identity, with its own checkpoint."""
-    quarantined = strictly_quarantined(land_readings(distinct_stream_messages(messages))).select(
-        "partition", "offset", F.lit(None).cast("string").alias("key"),
-        F.col("json_payload").alias("value"))
+    quarantined = quarantined_messages(messages)
     if sink_format == "kafka":
         quarantined = quarantined.select("key", "value")
     return _start(quarantined, path, checkpoint, sink_format=sink_format,
@@ -311,8 +322,10 @@ def start_clean_metrics_jdbc(messages: DataFrame, url: str, checkpoint: str,
         try:
             if kept.isEmpty():
                 return
-            routed = with_route(forest_flags(kept.drop("sample_count")))
-            write_metrics_jdbc(routed.where(F.col("route") == "clean"), url, table, properties)
+            with staged_for_block(batch.sparkSession):
+                routed = with_route(forest_flags(kept.drop("sample_count")))
+                write_metrics_jdbc(routed.where(F.col("route") == "clean"), url, table,
+                                   properties)
         finally:
             kept.unpersist()
 

@@ -3,6 +3,7 @@
 Shape of the stateful plan (append mode)::
 
     messages -> parse -> watermark(timestamp, 10 min)
+        -> readings x windows, each message once per window   state evicted at window end
         -> baseline: groupBy(window, metric).agg(...)         state evicted at window end
         -> readings x windows  JOIN  baseline  ON (window, metric)   equi-join on the window
 
@@ -71,21 +72,38 @@ def watermarked_readings(messages: DataFrame, delay: str = config.WATERMARK_DELA
     return readings.where(present).withWatermark("timestamp", delay)
 
 
-def streaming_baseline(readings: DataFrame, length: str = config.WINDOW_LENGTH,
-                       slide: str = config.WINDOW_SLIDE, sigma: float = config.SIGMA,
-                       keys: tuple[str, ...] = ("metric_name",)) -> DataFrame:
-    """Per window and key statistics of a watermarked stream, keeping the window struct.
+def once_per_window(readings: DataFrame, length: str = config.WINDOW_LENGTH,
+                    slide: str = config.WINDOW_SLIDE) -> DataFrame:
+    """Watermarked readings once per ``window`` that holds them, copies of a message removed.
+
+    The window is part of the key that copies share. So Spark frees the keys of a window when the
+    watermark passes its end, and a reading is too late here only when its window has closed. The
+    event time goes on as ``ts_us`` (epoch microseconds), which leaves the window as the only
+    event-time column.
+    """
+    others = [c for c in readings.columns if c != "timestamp"]
+    return readings.select(
+        *others, F.unix_micros("timestamp").alias("ts_us"),
+        window_of("timestamp", length, slide).alias("window"),
+    ).dropDuplicates(["partition", "offset", "window"])
+
+
+def streaming_baseline(expanded: DataFrame, sigma: float = config.SIGMA,
+                       keys: tuple[str, ...] = ("metric_name",),
+                       value_col: str = "metric_value", metric_col: str = "metric_name"
+                       ) -> DataFrame:
+    """Per window and key statistics of ``once_per_window`` rows, keeping the window struct.
 
     ``_end`` marks the end-of-input marker's own windows. It is an aggregate output, so a filter
     on it stays above the aggregation: filtering the marker by its metric name instead would be
     pushed below the watermark by the optimizer, and the marker would never advance it.
     """
-    value = F.col("metric_value")
-    agg = readings.groupBy(window_of("timestamp", length, slide).alias("window"), *keys).agg(
+    value = F.col(value_col)
+    agg = expanded.groupBy("window", *keys).agg(
         F.avg(value).alias("moving_avg"),
         F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("moving_stddev"),
         F.count(value).alias("sample_count"),
-        F.max(F.col("metric_name") == F.lit(END_OF_INPUT_METRIC)).alias("_end"),
+        F.max(F.col(metric_col) == F.lit(END_OF_INPUT_METRIC)).alias("_end"),
     )
     lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
     return agg.withColumns({"lcl": lcl, "ucl": ucl})
@@ -102,13 +120,8 @@ def monitor_rows(messages: DataFrame, length: str = config.WINDOW_LENGTH,
     is salted by message identity into ``salt_buckets`` state partitions so a hot metric does
     not pile up in one. The salt count is part of the state layout: keep it across restarts.
     """
-    readings = watermarked_readings(messages, delay)
-    baseline = streaming_baseline(readings, length, slide, sigma)
-    expanded = readings.select(
-        "partition", "offset", "device_id", "metric_name", "metric_value",
-        F.unix_micros("timestamp").alias("ts_us"),
-        window_of("timestamp", length, slide).alias("window"),
-    )
+    expanded = once_per_window(watermarked_readings(messages, delay), length, slide)
+    baseline = streaming_baseline(expanded, sigma)
     joined = salted_join(expanded, baseline, ["window", "metric_name"], ["partition", "offset"],
                          salt_buckets)
     restored = joined.select(
@@ -129,8 +142,8 @@ def control_limit_stream(messages: DataFrame, length: str = config.WINDOW_LENGTH
                          slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY,
                          sigma: float = config.SIGMA) -> DataFrame:
     """Per-metric window baselines and limits, one row per closed window, in append mode."""
-    readings = watermarked_readings(messages, delay)
-    baseline = streaming_baseline(readings, length, slide, sigma)
+    expanded = once_per_window(watermarked_readings(messages, delay), length, slide)
+    baseline = streaming_baseline(expanded, sigma)
     return baseline.where(~F.col("_end")).select(
         F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),
         "metric_name", "moving_avg", "moving_stddev", "sample_count", "lcl", "ucl")
