@@ -30,12 +30,22 @@ READING_SCHEMA = T.StructType([
 ])
 
 # Zone-less times are read as UTC, whatever the session time zone.
-JSON_READ_OPTIONS = {"timeZone": "UTC"}
+JSON_READ_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 
 
 def parse_json(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``; bad input gives null fields."""
-    return F.from_json(text, schema, JSON_READ_OPTIONS)
+    """Parse JSON text into a struct of ``schema``; bad input gives null fields.
+
+    The parser stops at the end of the first value. Parsed as a field of an enclosing object, text
+    that goes on after its value is malformed, as it should be.
+    """
+    return F.from_json(enclosed(text), T.StructType([T.StructField("v", schema)]),
+                       JSON_READ_OPTIONS).getField("v")
+
+
+def enclosed(text: Column) -> Column:
+    """JSON text as field ``v`` of an object."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
 def finite_or_null(value: Column) -> Column:

@@ -251,12 +251,15 @@ def score_rows(rows: DataFrame, nodes: DataFrame, features: Sequence[str],
         packed = _pack_forest(nodes.toPandas())
         shared = spark.sparkContext.broadcast(packed)
 
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            forests = shared.value
-            for batch in batches:
-                yield _score_frame(batch, forests, n_features, passthrough, score_col)
+        names = [MODEL_COL, *[f"_f{i}" for i in range(n_features)]]
 
-        return with_features.mapInPandas(score, out_schema).drop(MODEL_COL)
+        @F.pandas_udf("double")
+        def score(*columns: pd.Series) -> pd.Series:
+            frame = pd.concat(columns, axis=1, keys=names)
+            return _score_frame(frame, shared.value, n_features, [], score_col)[score_col]
+
+        # only the features and the model's name travel to Python
+        return with_features.select(*rows.columns, score(*names).alias(score_col))
 
     if not identity:
         raise ValueError("scoring beyond the broadcast bound needs the row identity columns")

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from spcflow import config
 from spcflow.operators.forest import fit_forest, flag_isolated, score_rows
+from spcflow.operators.quantiles import exact_percentile
+from spcflow.plans.history import latest_per_reading
 from spcflow.plans.telemetry import Z_COLUMNS, scored_telemetry
 from spcflow.session import stage, table_location
 
 FEATURES = ["metric_value", "z_score"]
 ROW_IDENTITY = ["partition", "offset", "win_start"]
+HISTORY_IDENTITY = ["metric_name", "device_id", "timestamp"]
 SCORE_COLUMNS = ["partition", "offset", "win_start", "metric_name", "metric_value", "z_score",
                  "iforest_score"]
 
@@ -60,6 +63,29 @@ def iforest_per_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest_flags(rows, ("metric_name",)).select(*SCORE_COLUMNS, "is_iforest_anomaly")
 
 
+def history_forest_scoring(spark: SparkSession, tables_dir: str, path: str | None = None
+                           ) -> DataFrame:
+    """Live telemetry scored by a forest grown on stored history, with the history's own 95th
+    percentile as threshold, so that healthy live data is not flagged at a fixed rate. The forest
+    and its threshold are stored and loaded again for scoring."""
+    out = path or table_location(spark, "history_forest")
+    history = stage(latest_per_reading(spark, tables_dir).select(*HISTORY_IDENTITY, *FEATURES),
+                    "history")
+    enough = history.count() > 1
+    fit_forest(history, FEATURES, HISTORY_IDENTITY).where(F.lit(enough)).write.parquet(
+        f"{out}/nodes")
+    nodes = spark.read.parquet(f"{out}/nodes")
+    known = stage(score_rows(history, nodes, FEATURES, identity=HISTORY_IDENTITY), "history_scores")
+    exact_percentile(known, "iforest_score", 1 - config.FOREST_CONTAMINATION, (),
+                     "nearest_rank").select("percentile").write.parquet(f"{out}/threshold")
+    stored = spark.read.parquet(f"{out}/threshold").first()
+    threshold = F.lit(stored[0] if stored else None).cast("double")
+    scored = score_rows(_scored(spark, tables_dir), nodes, FEATURES, identity=ROW_IDENTITY)
+    flag = F.when(F.col("iforest_score") > threshold, 1).otherwise(0).cast("long")
+    return scored.select(*SCORE_COLUMNS, threshold.alias("threshold"),
+                         flag.alias("is_iforest_anomaly"))
+
+
 def iforest_model_fit(spark: SparkSession, tables_dir: str, path: str | None = None
                       ) -> DataFrame:
     """Fit the forest on scored telemetry and persist its node table (trees, splits, leaf

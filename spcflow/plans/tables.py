@@ -7,6 +7,7 @@ READING_MESSAGES = "reading_messages"
 DEAD_LETTER_MESSAGES = "dead_letter_messages"
 SENSOR_METRICS = "sensor_metrics"
 FAULT_INJECTIONS = "fault_injections"
+READING_FAULT_INJECTIONS = "reading_fault_injections"
 
 
 def table_path(tables_dir: str, name: str) -> str:

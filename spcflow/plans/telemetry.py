@@ -344,6 +344,55 @@ def detector_recall_by_fault(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("d.caught") / F.col("faults")).alias("recall"))
 
 
+def group_incidents(flagged: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Flagged readings of one device and metric as incidents: a reading that follows the previous
+    one by at most ``gap`` belongs to the same incident.
+
+    Readings are first summed up per interval of ``gap``, whose readings always belong together. So
+    what is ordered per device and metric grows with the time covered, not with the readings.
+    """
+    keys = ["device_id", "metric_name"]
+    parts = flagged.groupBy(*keys, F.window("timestamp", gap).alias("part")).agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"), F.sum("any_z").alias("z_flagged"),
+        F.max("peak_z").alias("peak_z"))
+    in_time = Window.partitionBy(*keys).orderBy("started_at")
+    apart = F.col("started_at") > F.lag("ended_at").over(in_time) + F.expr(f"INTERVAL {gap}")
+    numbered = parts.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "incident", F.sum("apart").over(in_time))
+    return numbered.groupBy(*keys, "incident").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("readings").alias("readings"), F.sum("z_flagged").alias("z_flagged"),
+        F.max("peak_z").alias("peak_z")).drop("incident")
+
+
+def anomaly_incidents(spark: SparkSession, tables_dir: str, gap: str = "5 minutes") -> DataFrame:
+    """Readings outside their control limits, grouped into one row per incident."""
+    rows = scored_telemetry(spark, tables_dir).where(F.col("is_spc_anomaly") == 1)
+    flagged = rows.groupBy(*READING_COLUMNS).agg(
+        F.max("is_z_score_outlier").alias("any_z"), F.max("z_score").alias("peak_z"))
+    return group_incidents(flagged, gap)
+
+
+def detector_precision_by_fault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metric and detector, the share of flagged readings that an injected fault explains."""
+    faults = spark.read.parquet(table_path(tables_dir, FAULT_INJECTIONS)).select(
+        "device_id", "metric_name", F.col("injected_at").alias("timestamp")).distinct()
+    verdicts = per_message_verdicts(scored_telemetry(spark, tables_dir))
+    matched = verdicts.join(faults.withColumn("fault", F.lit(1)),
+                            ["device_id", "metric_name", "timestamp"], "left")
+    fault = F.coalesce(F.col("fault"), F.lit(0))
+    counts = matched.groupBy("metric_name").agg(
+        F.sum("any_spc").alias("spc"), F.sum(F.col("any_spc") * fault).alias("spc_matched"),
+        F.sum("any_z").alias("z"), F.sum(F.col("any_z") * fault).alias("z_matched"))
+    rows = counts.select("metric_name", F.inline(F.array(*[
+        F.struct(F.lit(detector).alias("detector"), F.col(name).alias("flagged"),
+                 F.col(f"{name}_matched").alias("matched"))
+        for detector, name in (("SPC_3SIGMA", "spc"), ("Z_SCORE_OUTLIER", "z"))])))
+    return rows.select("*", (F.col("flagged") - F.col("matched")).alias("false_alarms"),
+                       F.try_divide("matched", "flagged").alias("precision"))
+
+
 def late_drops(readings: DataFrame, batch_interval: str = "1 minute",
                delay: str = config.WATERMARK_DELAY, length: str = config.WINDOW_LENGTH,
                slide: str = config.WINDOW_SLIDE) -> DataFrame:
