@@ -58,8 +58,10 @@ def average_path(n: np.ndarray | float) -> np.ndarray:
 
 
 def filled_feature(col: str):
-    """A forest feature: null and NaN count as 0.0."""
-    return F.coalesce(F.nanvl(F.col(col), F.lit(0.0)), F.lit(0.0))
+    """A forest feature: null and NaN count as 0.0. Features have single precision, so that the last
+    digits of a mean, which depend on the order of summation, do not shape the trees."""
+    value = F.coalesce(F.nanvl(F.col(col).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.greatest(F.lit(-3e38), F.least(F.lit(3e38), value)).cast("float").cast("double")
 
 
 def _model_column(rows: DataFrame, model_keys: Sequence[str]) -> DataFrame:
