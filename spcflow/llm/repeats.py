@@ -133,6 +133,16 @@ def repeat_groups(stretches: list[bytes], length: int = LENGTH) -> Iterator[tupl
                 stack.append((height, left))
 
 
+def known_repeats(anchor: np.ndarray, whole: np.ndarray, keys: np.ndarray,
+                  begins: np.ndarray) -> np.ndarray:
+    """Marks the stretches that have an equal one earlier among those given."""
+    order = np.lexsort((begins, keys, whole, anchor))
+    known = np.zeros(len(order), bool)
+    known[order[1:]] = ((anchor[order[1:]] == anchor[order[:-1]])
+                        & (whole[order[1:]] == whole[order[:-1]]))
+    return known
+
+
 def merge_spans(keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple:
     """The same spans as few rows: those of one text that touch or overlap become one."""
     order = np.lexsort((begins, keys))
@@ -179,21 +189,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
                     np.frombuffer(b"".join(pieces[low:high]), np.uint8), starts,
                     sizes[low + 1:high + 1] - sizes[low], length)
                 piece = np.searchsorted(starts, begin, side="right") - 1
-                shift = np.array(offsets[low:high])[piece] - starts[piece]
+                places = begin + np.array(offsets[low:high])[piece] - starts[piece]
+                keys = batch.column("key").take(pa.array(np.array(owners[low:high])[piece]))
+                known = known_repeats(anchor, whole, keys.to_numpy(), places)
+                # Known repeats need not meet the others, so they are spread over all tasks: a
+                # passage found everywhere sends a few stretches per batch to its own.
+                spread = _mix(whole + np.arange(len(whole), dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
-                     batch.column("key").take(pa.array(np.array(owners[low:high])[piece])),
-                     pa.array(begin + shift), pa.array((end - begin).astype(np.int16))],
-                    names=["anchor", "whole", "key", "begin", "size"])
+                    [pa.array(np.where(known, spread, anchor).view(np.int64)),
+                     pa.array(whole.view(np.int64)), keys, pa.array(places),
+                     pa.array((end - begin).astype(np.int16)), pa.array(known)],
+                    names=["anchor", "whole", "key", "begin", "size", "known"])
 
-    by_anchor = Window.partitionBy("anchor")
-    by_whole = Window.partitionBy("anchor", "whole").orderBy("key", "begin")
+    by_anchor = Window.partitionBy("anchor", "known")
+    by_whole = Window.partitionBy("anchor", "known", "whole").orderBy("key", "begin")
     met = stage(
-        filled.mapInArrow(anchored, "anchor long, whole long, key long, begin long, size short")
+        filled.mapInArrow(anchored, "anchor long, whole long, key long, begin long, size short, "
+                                    "known boolean")
         .select("*", F.row_number().over(by_whole).alias("turn"))
         .select("*", (F.min("whole").over(by_anchor) < F.max("whole").over(by_anchor)).alias("odd"))
-        .filter("turn > 1 or odd")
-        .select("anchor", "key", "begin", "size", (F.col("turn") > 1).alias("repeated")), "anchors")
+        .filter("known or turn > 1 or odd")
+        .select("anchor", "key", "begin", "size",
+                (F.col("known") | (F.col("turn") > 1)).alias("repeated")), "anchors")
     covered = met.filter("repeated").select("key", "begin", (F.col("begin") + F.col("size"))
                                             .alias("end"))
     spans = stage(covered.unionByName(_compared(filled, met.filter("not repeated"), length))

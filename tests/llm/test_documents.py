@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from spcflow.llm.language import identify_language
 from spcflow.llm.licenses import scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
-from spcflow.llm.repeats import remove_repeats
+from spcflow.llm.repeats import known_repeats, remove_repeats
 from spcflow.llm.similarity_join import join_similar
 from spcflow.llm.token_counts import count_tokens
 
@@ -68,6 +69,13 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {3 * i: (len(s), 3 * root[i]) for i, s in enumerate(sets)}
 
 
+def test_only_the_earliest_equal_stretch_is_not_yet_a_known_repeat():
+    anchor, whole = np.array([7, 7, 7, 7, 8], np.uint64), np.array([1, 1, 2, 1, 1], np.uint64)
+    keys, begins = np.array([5, 3, 1, 3, 9]), np.array([0, 40, 0, 10, 0])
+    assert known_repeats(anchor, whole, keys, begins).tolist() == [True, True, False, False, False]
+    assert not len(known_repeats(anchor[:0], whole[:0], keys[:0], begins[:0]))
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
