@@ -3,7 +3,7 @@
 Parsing is Spark's ``from_json`` with a declared schema, which already gives the rules the jobs
 need: field names are case-sensitive, extra fields are ignored, a repeated field keeps its last
 value, malformed text / arrays / ``null`` / empty payloads give null fields without dropping the
-message, a JSON number in a string field becomes its decimal text, an integer timestamp is epoch
+message, a JSON number in a string field becomes its decimal text, a numeric timestamp is epoch
 seconds, and ISO times with any offset become UTC instants with microseconds.
 """
 
@@ -59,6 +59,27 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+def event_time(payload: Column, parsed: Column) -> Column:
+    """The parsed time, mended where the parser errs: a time of day without a date is null rather
+    than today's, and epoch seconds may have a fraction. Only such payloads are looked at again."""
+    def field(kind: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(payload), "$.timestamp", kind)
+
+    dateless = r"\s*T?\d{1,2}:"
+    return (F.when(payload.rlike(rf'"timestamp"\s*:\s*"{dateless}')
+                   & F.coalesce(field("string").rlike(f"^{dateless}"), F.lit(False)), F.lit(None))
+            .when(parsed.isNull() & payload.rlike(r'"timestamp"\s*:\s*-?\d'),
+                  F.timestamp_seconds(field("decimal(20,6)")))
+            .otherwise(parsed))
+
+
+def unquoted_infinity(payload: Column, parsed: Column) -> Column:
+    """The parsed number, null if it was the text "Infinity": strict JSON has no infinite number,
+    so one found there was quoted."""
+    return F.when((F.abs(parsed) == F.lit(float("inf"))) & F.try_parse_json(payload).isNotNull(),
+                  F.lit(None)).otherwise(parsed)
+
+
 def parsed_once(text: Column, schema: T.StructType) -> Column:
     """A generator yielding one row with the parsed struct in column ``data``.
 
@@ -88,7 +109,7 @@ def land_telemetry(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         parsed_once(payload, TELEMETRY_SCHEMA),
     ).select(
         "partition", "offset", "received_at", "message_key", "json_payload",
-        F.col("data.timestamp").alias("timestamp"),
+        event_time(F.col("json_payload"), F.col("data.timestamp")).alias("timestamp"),
         F.col("data.device_id").alias("device_id"),
         F.col("data.metric_name").alias("metric_name"),
         finite_or_null(F.col("data.metric_value")).alias("metric_value"),
@@ -114,8 +135,8 @@ def land_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).select(
         "partition", "offset",
         F.col("data.sensor_id").alias("sensor_id"),
-        F.col("data.timestamp").alias("timestamp"),
-        F.col("data.reading").alias("reading"),
+        event_time(F.col("json_payload"), F.col("data.timestamp")).alias("timestamp"),
+        unquoted_infinity(F.col("json_payload"), F.col("data.reading")).alias("reading"),
         F.col("data.metric_type").alias("metric_type"),
         "json_payload", "kafka_received_at",
         *keep,

@@ -41,6 +41,24 @@ def test_telemetry_parse_rules(spark):
     assert rows[9].device_id is None and rows[9].metric_value is None
 
 
+def test_times_without_date_fractions_and_quoted_infinity(spark):
+    def sent(time, reading="1"):
+        return (f'{{"sensor_id": "s", "timestamp": {time}, "reading": {reading}, '
+                '"metric_type": "m"}')
+
+    payloads = [sent('"10:15"'), sent("1704067200.25"), sent("1704067200.25")[:-1],
+                sent('"2024-01-01T00:00:00Z"', '"Infinity"'), sent('"2024-01-01"', "Infinity"),
+                '{"timestamp": "2024-01-01T00:00:00Z", "sensor_id": "s", '
+                '"note": {"timestamp": "10:15"}}']
+    day = dt.datetime(2024, 1, 1)
+    rows = land_readings(messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.timestamp for r in rows] == [
+        None, day.replace(microsecond=250000), None, day, day, day]
+    assert [r.reading for r in rows] == [1.0, 1.0, None, None, float("inf"), None]
+    telemetry = land_telemetry(messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.timestamp for r in telemetry] == [r.timestamp for r in rows]
+
+
 def test_reading_routes(spark):
     base = {"sensor_id": "s1", "timestamp": "2024-01-01T00:00:00+00:00", "reading": 1.5,
             "metric_type": "pressure"}
