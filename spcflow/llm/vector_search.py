@@ -163,9 +163,11 @@ def _searcher(sent, key: str):
             pivot, distance = batch.column("pivot").to_numpy(), batch.column("distance").to_numpy()
             cuts = np.unique(np.concatenate([np.flatnonzero(np.diff(pivot, prepend=-1)),
                                              np.arange(0, len(pivot), ANNULUS), [len(pivot)]]))
-            gaps = np.array([np.maximum(0, np.maximum(distance[a] - to_pivots[:, pivot[a]],
-                                                      to_pivots[:, pivot[a]] - distance[b - 1]))
-                             for a, b in zip(cuts, cuts[1:], strict=False)])
+            # index files may be read in any order, so a ring's ends can lie anywhere in it
+            inner = np.minimum.reduceat(distance, cuts[:-1])[:, None]
+            outer = np.maximum.reduceat(distance, cuts[:-1])[:, None]
+            away = to_pivots.T[pivot[cuts[:-1]]]
+            gaps = np.maximum(0, np.maximum(inner - away, away - outer))
             for ring in np.argsort(gaps.mean(axis=1), kind="stable"):
                 open_queries = np.flatnonzero(reach - gaps[ring] ** 2 + slack >= 2 * floor)
                 if not len(open_queries):
