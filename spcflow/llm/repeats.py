@@ -7,6 +7,10 @@ when they agree as a whole. Where they differ, at the ends of passages and aroun
 suffixes are sorted into a suffix array, and a stack scan over its common prefixes finds the tree
 of repeats. A repeat whose occurrences all follow the same byte is part of a longer one and is
 passed over; every other repeat is a group with all its occurrences.
+
+Around a frequent line every text goes on differently, so an anchor can have more differing
+stretches than a task can hold. Their runs of ``length`` bytes are then told apart by hashes and
+only equal runs meet.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ ANCHOR = 32
 PIECE = 1 << 20
 #: Stretches whose suffixes are sorted together.
 TASK_STRETCHES = 8_000
+#: An anchor with more differing stretches than this is compared by hashes, over many tasks.
+CROWD = 1_000
+#: Spans that begin within so many bytes of a text are merged together.
+REGION = 1 << 12
 #: Suffixes compared at a time, so that only their sorting needs all of them in memory.
 BLOCK = 1 << 14
 
@@ -50,6 +58,13 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.multiply.accumulate(rising), np.multiply.accumulate(falling))
 
 
+def _run_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run data[begin:end], the same wherever it stands."""
+    values, rising, falling = _powers()
+    sums = np.append(np.uint64(0), np.cumsum(values[data] * rising[:len(data)]))
+    return _mix((sums[end] - sums[begin]) * falling[begin])
+
+
 def anchored_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                        length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Cut the texts data[starts:ends] into overlapping stretches that hold every run of ``length``
@@ -78,9 +93,7 @@ def anchored_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     first = np.flatnonzero(new)
     begin = inside[first]
     end = inside[np.append(first[1:], len(inside)) - 1] + length if len(first) else begin
-    values, rising, falling = _powers()
-    sums = np.append(np.uint64(0), np.cumsum(values[data] * rising[:len(data)]))
-    return marks[place[first]], _mix((sums[end] - sums[begin]) * falling[begin]), begin, end
+    return marks[place[first]], _run_hashes(data, begin, end), begin, end
 
 
 def repeat_groups(stretches: list[bytes], length: int = LENGTH) -> Iterator[tuple[int, list]]:
@@ -207,9 +220,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
         filled.mapInArrow(anchored, "anchor long, whole long, key long, begin long, size short, "
                                     "known boolean")
         .select("*", F.row_number().over(by_whole).alias("turn"))
-        .select("*", (F.min("whole").over(by_anchor) < F.max("whole").over(by_anchor)).alias("odd"))
+        .select("*", (F.min("whole").over(by_anchor) < F.max("whole").over(by_anchor)).alias("odd"),
+                (F.count(F.when(F.col("turn") == 1, 1)).over(by_anchor) > CROWD).alias("crowded"))
         .filter("known or turn > 1 or odd")
-        .select("anchor", "key", "begin", "size",
+        .select("anchor", "key", "begin", "size", "crowded",
                 (F.col("known") | (F.col("turn") > 1)).alias("repeated")), "anchors")
     covered = met.filter("repeated").select("key", "begin", (F.col("begin") + F.col("size"))
                                             .alias("end"))
@@ -255,20 +269,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
 def _compared(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """Compare stretches that share an anchor but differ. ``asked`` has each distinct stretch at
     its earliest place; returns the spans in them that also start earlier."""
-    tasks = max(1, round(asked.count() / TASK_STRETCHES))
-    wanted = asked.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "anchor"))
+    sizes = {row["crowded"]: row["count"] for row in asked.groupBy("crowded").count().collect()}
+    tasks = max(1, round(sizes.get(False, 0) / TASK_STRETCHES))
+    wanted = asked.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "anchor", "crowded"))
                                       .alias("asked"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for key, value, places in zip(batch.column("key"), batch.column("text").cast(
                     pa.binary()).to_pylist(), batch.column("asked"), strict=True):
-                begins, sizes, anchors = (pc.struct_field(places.values, i) for i in range(3))
+                begins, sizes, anchors, crowded = (pc.struct_field(places.values, i)
+                                                   for i in range(4))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()] * len(begins), pa.int64()), begins, anchors,
+                    [pa.array([key.as_py()] * len(begins), pa.int64()), begins, anchors, crowded,
                      pa.array([value[b:b + s] for b, s in zip(
                          begins.to_pylist(), sizes.to_pylist(), strict=True)], pa.binary())],
-                    names=["key", "begin", "anchor", "stretch"])
+                    names=["key", "begin", "anchor", "crowded", "stretch"])
 
     def searched(table: pa.Table) -> pa.Table:
         keys, begins = table.column("key").to_numpy(), table.column("begin").to_numpy()
@@ -280,7 +296,69 @@ def _compared(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
         spans = merge_spans(*np.array(list(found), np.int64).reshape(-1, 3).T)
         return pa.table([pa.array(column) for column in spans], names=["key", "begin", "end"])
 
-    return (texts.join(wanted, "key").select("key", "text", "asked")
-            .mapInArrow(read, "key long, begin long, anchor long, stretch binary")
-            .withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks))).drop("anchor")
-            .groupBy("task").applyInArrow(searched, "key long, begin long, end long"))
+    stretches = texts.join(wanted, "key").select("key", "text", "asked").mapInArrow(
+        read, "key long, begin long, anchor long, crowded boolean, stretch binary")
+    if True in sizes:
+        stretches = stage(stretches, "stretches")
+    found = (stretches.filter("not crowded")
+             .select("key", "begin", "stretch",
+                     F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
+             .groupBy("task").applyInArrow(searched, "key long, begin long, end long"))
+    if True in sizes:
+        found = found.unionByName(_repeated_runs(stretches.filter("crowded"), length))
+    return found
+
+
+def equal_runs(keys: np.ndarray, begins: np.ndarray, anchors: np.ndarray, stretches: list[bytes],
+               length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """All runs of ``length`` bytes in the stretches: anchor, hash, key and begin of each, and
+    whether an equal one stands earlier among them. Stretches are given by key and begin."""
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(stretches)), counts)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[owner] + offset
+    hashes = _run_hashes(np.frombuffer(b"".join(stretches), np.uint8), at, at + length)
+    anchors = anchors[owner]
+    order = np.argsort(hashes, kind="stable")
+    known = np.zeros(len(order), bool)
+    known[order[1:]] = ((hashes[order[1:]] == hashes[order[:-1]])
+                        & (anchors[order[1:]] == anchors[order[:-1]]))
+    return anchors, hashes.view(np.int64), keys[owner], begins[owner] + offset, known
+
+
+def _repeated_runs(stretches: DataFrame, length: int) -> DataFrame:
+    """Spans of the runs of ``length`` bytes that start earlier in another of the stretches. A run
+    found everywhere sends one row per batch to its task, and no task holds an anchor's texts."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "stretch", PIECE):
+            order = np.lexsort((batch.column("begin").to_numpy(), batch.column("key").to_numpy()))
+            batch = batch.take(pa.array(order))
+            anchors, hashes, keys, begins, known = equal_runs(
+                *(batch.column(c).to_numpy() for c in ("key", "begin", "anchor")),
+                batch.column("stretch").to_pylist(), length)
+            again = merge_spans(keys[known], begins[known], begins[known] + length)
+            new = ~known
+            # known repeats need not meet the others; their own places spread them over all tasks
+            for columns, repeated in (
+                    ((anchors[new], hashes[new], keys[new], begins[new], begins[new] + length), False),
+                    ((again[0], again[1], *again), True)):
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(np.full(len(columns[0]), repeated))],
+                    names=["anchor", "run", "key", "begin", "end", "known"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column("spans")
+            keys = np.repeat(batch.column("key").to_numpy(), pc.list_value_length(spans).to_numpy())
+            begins, ends = (pc.struct_field(spans.flatten(), i).to_numpy() for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merge_spans(keys, begins, ends))],
+                                             names=["key", "begin", "end"])
+
+    alike = Window.partitionBy("anchor", "run", "known").orderBy("key", "begin")
+    return (stretches.mapInArrow(runs, "anchor long, run long, key long, begin long, end long, "
+                                       "known boolean")
+            .withColumn("turn", F.row_number().over(alike)).filter("known or turn > 1")
+            .groupBy("key", F.floor(F.col("begin") / REGION).alias("region"))
+            .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+            .mapInArrow(merged, "key long, begin long, end long"))

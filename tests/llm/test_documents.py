@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spcflow.llm import repeats
 from spcflow.llm.bpe import encode_and_decode
 from spcflow.llm.fingerprints import fingerprint_documents
 from spcflow.llm.language import identify_language
 from spcflow.llm.licenses import scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
-from spcflow.llm.repeats import known_repeats, remove_repeats
+from spcflow.llm.repeats import known_repeats, remove_repeats, repeat_groups
 from spcflow.llm.similarity_join import join_similar
 from spcflow.llm.token_counts import count_tokens
 
@@ -76,7 +77,7 @@ def test_only_the_earliest_equal_stretch_is_not_yet_a_known_repeat():
     assert not len(known_repeats(anchor[:0], whole[:0], keys[:0], begins[:0]))
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+def _without_repeats(texts) -> dict:
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -86,11 +87,36 @@ def test_repeated_passages_equal_brute_force(docs, texts):
                 gone[at:at + 100] = b"\1" * 100
             seen.add(data[at:at + 100])
         expected[3 * i] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(docs, texts):
     rows = remove_repeats(docs).collect()
-    assert {r.doc_id: bytes(r.kept) for r in rows} == expected
+    assert {r.doc_id: bytes(r.kept) for r in rows} == _without_repeats(texts)
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in rows)
 
 
+def test_no_task_compares_all_texts_around_a_frequent_line(spark, monkeypatch):
+    most = 30
+
+    def bounded(stretches, length):
+        assert len(stretches) <= most
+        return repeat_groups(stretches, length)
+
+    monkeypatch.setattr(repeats, "CROWD", 5, raising=False)
+    monkeypatch.setattr(repeats, "TASK_STRETCHES", 5)
+    monkeypatch.setattr(repeats, "repeat_groups", bounded)
+    chance = random.Random(6)
+    line = "".join(chance.choices("abcdefgh ", k=130))
+    ends = ["".join(chance.choices("abcdefgh ", k=60)) for _ in range(12)]
+    texts = ["".join(chance.choices("xyz ", k=50)) + chance.choice(ends) + line
+             + chance.choice(ends) + "".join(chance.choices("xyz ", k=50)) for _ in range(300)]
+    table = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)],
+                                  "doc_id long, text string").repartition(7)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(table).collect()
+            } == _without_repeats(texts)
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     assert len(rows) == len(texts)
