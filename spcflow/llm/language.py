@@ -17,14 +17,14 @@ from spcflow.llm.linear import (
     ngram_examples,
     ngram_scores,
     softmax,
+    with_frequencies,
 )
 from spcflow.llm.text_batches import text_slices, texts_of
 from spcflow.session import ship_package
 
 UNDETERMINED = "und"
-#: Expected number of training documents per language, and the characters read of each.
+#: Expected number of training documents per language.
 SAMPLE_PER_LANGUAGE = 1500
-SAMPLE_CHARS = 20_000
 
 
 def learning_sample(labelled: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
@@ -53,13 +53,14 @@ def identify_language(docs: DataFrame, learn_from: Column, key: str = "doc_id",
     spark = docs.sparkSession
     ship_package(spark)
     tagged = docs.filter(learn_from & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sample = (learning_sample(tagged.select(key, text, lang), lang, key, per_language)
-              .select(F.substring(text, 1, SAMPLE_CHARS).alias(text), lang).toPandas())
+    sample = with_frequencies(
+        learning_sample(tagged.select(key, text, lang), lang, key, per_language)
+        .select(text, lang), text, fold_case=True).toPandas()
     languages = sorted(sample[lang].unique())
     model = None
     if languages:
         idf = inverse_document_frequencies(tagged, text, fold_case=True)
-        examples = ngram_examples((t.lower() for t in sample[text]), idf)
+        examples = ngram_examples(sample, idf)
         labels = np.searchsorted(languages, sample[lang])
         apart = np.arange(len(labels)) % 5 == 0
         classifier = FtrlSoftmax(FEATURES, len(languages)).fit(

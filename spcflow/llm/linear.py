@@ -3,12 +3,14 @@ logistic regression trained by follow-the-regularised-leader with elastic-net pe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spcflow.llm.text_batches import text_slices, texts_of
 
@@ -46,13 +48,35 @@ def ngram_scores(texts: list[str], table: np.ndarray) -> np.ndarray:
     return _SCALE * total / sizes[:, None]
 
 
-def ngram_examples(texts: Iterable[str], idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text as (feature numbers, TF-IDF values), for training."""
+def with_frequencies(docs: DataFrame, text: str = "text", fold_case: bool = False) -> DataFrame:
+    """``docs`` with each whole text replaced by its n-grams: ``features`` (32-bit feature numbers)
+    and ``frequencies`` (32-bit floats), both binary. Null texts count as empty."""
+    others = [c for c in docs.columns if c != text]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text):
+            found = []
+            for value in texts_of(batch, text):
+                orders, _ = ngram_features([value.lower() if fold_case else value])
+                features, counts = np.unique(np.concatenate(orders), return_counts=True)
+                found.append((features.astype("<u4").tobytes(),
+                              (_SCALE * counts / len(orders[0])).astype("<f4").tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others),
+                 *(pa.array(column, pa.binary()) for column in zip(*found, strict=True))],
+                names=[*others, "features", "frequencies"])
+
+    schema = StructType([docs.schema[c] for c in others]).add("features", "binary").add(
+        "frequencies", "binary")
+    return docs.select(*others, text).mapInArrow(counted, schema)
+
+
+def ngram_examples(sample: pd.DataFrame, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Collected rows of ``with_frequencies`` as (feature numbers, TF-IDF values), for training."""
     examples = []
-    for text in texts:
-        orders, _ = ngram_features([text])
-        features, counts = np.unique(np.concatenate(orders), return_counts=True)
-        examples.append((features, _SCALE * counts / len(orders[0]) * idf[features]))
+    for found, shares in zip(sample["features"], sample["frequencies"], strict=True):
+        features = np.frombuffer(found, "<u4")
+        examples.append((features, (np.frombuffer(shares, "<f4") * idf[features]).astype("<f4")))
     return examples
 
 

@@ -27,6 +27,7 @@ from spcflow.llm.linear import (
     ngram_examples,
     ngram_scores,
     softmax,
+    with_frequencies,
 )
 from spcflow.llm.text_batches import text_slices, texts_of
 from spcflow.session import ship_package
@@ -35,7 +36,6 @@ METADATA_FEATURES = 1 << 12
 #: Expected sizes of the training samples: labelled documents per label, and unlabelled ones.
 LABELLED_PER_CLASS = 2000
 UNLABELLED = 2000
-SAMPLE_CHARS = 20_000
 ROUNDS = 3
 #: Share of the unlabelled documents that a view passes on per round, and the least confidence.
 PASSED_ON, CONFIDENT = 0.1, 0.9
@@ -52,9 +52,10 @@ def repetition(text: str) -> int:
     return 16 * min(15, int(math.log2(len(data) + 1))) + min(15, int(16 * share))
 
 
-def _content_examples(texts: pd.Series, idf: np.ndarray) -> list:
-    return [(np.append(features, FEATURES + repetition(text)), np.append(values, 1.0))
-            for text, (features, values) in zip(texts, ngram_examples(texts, idf), strict=True)]
+def _content_examples(sample: pd.DataFrame, idf: np.ndarray) -> list:
+    return [(np.append(features, np.uint32(FEATURES + repeated)), np.append(values, np.float32(1)))
+            for repeated, (features, values) in zip(sample["_repetition"],
+                                                    ngram_examples(sample, idf), strict=True)]
 
 
 def metadata_columns(source: str, lang: str, text: str) -> list:
@@ -124,10 +125,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     spare = (docs.select(key).filter(F.pmod(F.xxhash64(key, F.lit("spare")), F.lit(1 << 30))
                                      < int(min(1, UNLABELLED / size) * (1 << 30)))
              .join(truth, key, "left_anti").distinct().withColumn("_label", F.lit(-1)))
-    sample = (facts.filter(F.length(text) > 0)
-              .join(F.broadcast(chosen.select(key, "_label").unionByName(spare)), key)
-              .select("_label", "_facts", F.substring(text, 1, SAMPLE_CHARS).alias("_text"))
-              .toPandas())
+    sample = with_frequencies(
+        facts.filter(F.length(text) > 0)
+        .join(F.broadcast(chosen.select(key, "_label").unionByName(spare)), key)
+        .select("_label", "_facts", text,
+                F.udf(repetition, "int", useArrow=True)(text).alias("_repetition")),
+        text).toPandas()
     model = None
     if {0, 1} <= set(sample["_label"]):
         idf = inverse_document_frequencies(docs, text)
@@ -162,7 +165,7 @@ def _fit(sample: pd.DataFrame, idf: np.ndarray) -> tuple:
     """Train on the sample. Returns what scoring needs: the content view's n-gram table and
     repetition weights, the metadata view's weights, and the share it has in the result."""
     labels = sample["_label"].to_numpy()
-    content = _content_examples(sample["_text"], idf)
+    content = _content_examples(sample, idf)
     metadata = [(np.array(f), np.ones(len(f))) for f in sample["_facts"]]
     apart = (labels >= 0) & (np.arange(len(labels)) % 5 == 0)
     rest = np.flatnonzero(~apart)

@@ -183,6 +183,21 @@ def test_classifiers_learn_and_accept_odd_rows(spark, docs):
         "text <> ''").count()
 
 
+def test_classifiers_learn_from_whole_texts(spark):
+    chance = random.Random(8)
+    # made up for the test: all texts begin alike, and only their second half tells them apart
+    rows = [(i, "12 " * 8000 + " ".join(chance.choices(
+        ["der", "und", "das"] if i % 2 else ["the", "off", "and"], k=6000)),
+        "de" if i % 2 else "en", "s", 1) for i in range(120)]
+    table = spark.createDataFrame(rows, SCHEMA).withColumn("source", F.lit("s")).repartition(4)
+    found = identify_language(table, F.col("doc_id") < 90).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+    table = table.withColumn("lang", F.lit("x"))
+    labels = table.filter("doc_id < 90").select("doc_id", (F.col("doc_id") % 2).cast("int")
+                                                .alias("quality"))
+    assert all(r.keep == (r.doc_id % 2 > 0) for r in score_quality(table, labels).collect())
+
+
 def test_empty_tables(spark, tokenizers):
     empty = spark.createDataFrame([], SCHEMA)
     for result in (join_similar(empty), remove_repeats(empty), fingerprint_documents(empty),
