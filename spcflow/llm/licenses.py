@@ -61,6 +61,8 @@ FAMILIES = [
     ("ecl", "educational community", r"educational community license", "1.0 2.0"),
     ("unicode", "unicode", r"unicode license agreement|unicode license", "3"),
 ]
+#: Short names that mean a license even without a version.
+SHORT_NAMES = {"gpl", "lgpl", "agpl", "mpl", "eupl", "cddl"}
 #: Creative Commons conditions, as short codes and in words, and the licenses' versions.
 COMMONS = {"by": "attribution", "by sa": "attribution share ?alike",
            "by nc": "attribution non ?commercial", "by nd": "attribution no ?deriv(?:ative)?s",
@@ -97,6 +99,37 @@ NOTICES = [
     ("no-reproduction", "reproduc", r"no part of this \w+ may be reproduced"),
     ("permission", "permission", r"(?:used|reprinted|reproduced) (?:with|by) (?:the )?permission"),
     ("terms", "terms", r"subject to the terms (?:and conditions )?of"),
+    ("gpl", "free software", r"this program is free software you can redistribute it"),
+    ("lgpl", "free software", r"this library is free software you can redistribute it"),
+    ("apache-2.0", "contributor license", r"under one or more contributor license agreements"),
+    ("apache-2.0", "applicable law", r"unless required by applicable law or agreed to in writing "
+     r"software distributed under the license"),
+    ("apache", "under", r"(?:licensed|released|distributed) under (?:the )?apache"),
+    ("epl", "under", r"(?:licensed|released|distributed) under (?:the )?epl"),
+    ("mit", "substantial portions", r"included in all copies or substantial portions"),
+    ("bsd", "redistributions", r"redistributions of source code must retain"),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "plainly marked", r"altered source versions must be plainly marked"),
+    ("bsl-1.0", "permission is hereby",
+     r"permission is hereby granted free of charge to any person or organization"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software"),
+    ("ofl", "font software", r"font software .{0,80}may be sold by itself"),
+    ("gfdl", "invariant", r"no invariant sections"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
+    ("cc0", "neighbo", r"waived all copyright and related or neighbou?ring rights"),
+    ("json", "not evil", r"shall be used for good not evil"),
+    ("hpnd", "permission to use", r"permission to use copy modify and distribute this software and "
+     r"its documentation"),
+    ("fsfap", "royalty", r"with or without modification are permitted in any medium without royalty"),
+    ("public-domain", "public domain", r"(?:is|are) (?:now )?in the public domain"),
+    ("some-reserved", "some rights", r"some rights reserved"),
+    ("no-reproduction", "rewritten", r"may not be published broadcast rewritten or redistributed"),
+    ("non-commercial", "commercial", r"for (?:personal )?(?:and )?non ?commercial use only"),
+    ("permission", "written", r"without (?:the )?(?:prior |express )*written (?:permission|consent)"),
+    ("warranty", "warranty", r"without any warranty"),
+    ("mit", "spdx", r"spdx license identifier mit"),
 ]
 OR_LATER = r"(?: or (?:any )?later(?: version)?| or \(?at your option\)? any later version)?"
 #: Bytes that belong to no word, and capital letters, as a translation table.
@@ -127,9 +160,13 @@ def signature_rules() -> dict[bytes, list[Rule]]:
             digits = version.replace(".", " ") if not version.endswith(".0") else (
                 f"{version[:-2]}(?: 0)?")
             label_of = f"{label}-{version}"
-            for lead, confidence in (("version ", 1.0), ("v", 0.95), ("v ", 0.9), ("", 0.9)):
+            # "apache2" names the web server's package, not a license
+            bare = " " if keyword == "apache" else " ?"
+            for lead, confidence in ((" version ", 1.0), (" ?v", 0.95), (" ?v ", 0.9), (bare, 0.9)):
                 rules.append(_rule(4, label_of, keyword,
-                                   f"(?:{names}) {lead}{digits}{OR_LATER}", confidence))
+                                   f"(?:{names}){lead}{digits}{OR_LATER}", confidence))
+        if keyword in SHORT_NAMES:
+            rules.append(_rule(3, label, keyword, names, 0.8))
         if "license" in names or "licen[cs]e" in names:
             full = "|".join(n for n in re.split(r"\|(?![^(]*\))", names) if "licen" in n)
             rules.append(_rule(3, label, keyword, full, 0.8))

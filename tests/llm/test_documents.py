@@ -14,7 +14,7 @@ from spcflow.llm import repeats
 from spcflow.llm.bpe import encode_and_decode
 from spcflow.llm.fingerprints import fingerprint_documents
 from spcflow.llm.language import identify_language
-from spcflow.llm.licenses import scan_licenses
+from spcflow.llm.licenses import scan, scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
 from spcflow.llm.repeats import known_repeats, remove_repeats, repeat_groups
@@ -166,6 +166,45 @@ def test_licenses(docs):
     assert row.base_labels == "gpl,reserved" and "gpl-2" in row.labels.split(",")
 
 
+@pytest.mark.parametrize(("notice", "label"), [
+    ("released under the GNU GPL", "gpl"), ("LGPL", "lgpl"), ("the MPL.", "mpl"), ("AGPL", "agpl"),
+    ("EUPL", "eupl"), ("CDDL", "cddl"), ("GPLv3", "gpl-3"), ("GPLv2+", "gpl-2"), ("GPL3", "gpl-3"),
+    ("LGPLv2.1", "lgpl-2.1"), ("MPLv2.0", "mpl-2.0"), ("GNU GFDL", "gfdl"),
+    ("This program is free software; you can redistribute it and/or modify it", "gpl"),
+    ("This library is free software; you can redistribute it and/or modify it", "lgpl"),
+    ("Licensed to the ASF under one or more contributor license agreements.", "apache-2.0"),
+    ("Unless required by applicable law or agreed to in writing, software distributed under the "
+     "License is distributed on an \"AS IS\" BASIS", "apache-2.0"),
+    ("Licensed under Apache", "apache"), ("distributed under the EPL", "epl"),
+    ("shall be included in all copies or substantial portions of the Software", "mit"),
+    ("Redistributions of source code must retain the above copyright notice", "bsd"),
+    ("Redistributions in binary form must reproduce the above copyright notice", "bsd"),
+    ("All advertising materials mentioning features or use of this software", "bsd-4-clause"),
+    ("The origin of this software must not be misrepresented", "zlib"),
+    ("Altered source versions must be plainly marked as such", "zlib"),
+    ("Permission is hereby granted, free of charge, to any person or organization", "bsl-1.0"),
+    ("This is free and unencumbered software", "unlicense"),
+    ("Neither the Font Software nor any of its individual components may be sold by itself", "ofl"),
+    ("with no Invariant Sections, no Front-Cover Texts", "gfdl"),
+    ("has waived all copyright and related or neighboring rights", "cc0"),
+    ("The Software shall be used for Good, not Evil.", "json"),
+    ("Permission to use, copy, modify, and distribute this software and its documentation", "hpnd"),
+    ("with or without modification, are permitted in any medium without royalty", "fsfap"),
+    ("This work is in the public domain", "public-domain"),
+    ("Some rights reserved", "some-reserved"),
+    ("may not be published, broadcast, rewritten, or redistributed", "no-reproduction"),
+    ("For personal and non-commercial use only", "non-commercial"),
+    ("without the prior written permission of the publisher", "permission"),
+    ("but WITHOUT ANY WARRANTY", "warranty"), ("SPDX-License-Identifier: MIT", "mit"),
+])
+def test_license_notices_in_real_wordings(notice, label):
+    assert label in scan(notice)[5].split(",")
+
+
+def test_the_web_server_is_not_a_license():
+    assert scan("restart apache2 now")[5] == ""
+
+
 def test_classifiers_learn_and_accept_odd_rows(spark, docs):
     chance = random.Random(2)
     rows = [(i, " ".join(chance.choices(["der", "und", "nicht"] if i % 2 else ["the", "of", "and"],
