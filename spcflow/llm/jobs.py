@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spcflow.llm.bpe import encode_and_decode
+from spcflow.llm.collocations import mine_collocations
 from spcflow.llm.fingerprints import fingerprint_documents
 from spcflow.llm.language import identify_language
 from spcflow.llm.licenses import scan_licenses
+from spcflow.llm.outliers import judge_texts
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
 from spcflow.llm.repeats import remove_repeats
@@ -91,3 +93,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have ordinary statistics for their language and source."""
+    return judge_texts(_table(spark, tables_dir, "documents"))
