@@ -74,34 +74,37 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _count_slice(words: Words, langs: np.ndarray, lang_hashes: np.ndarray, length: int,
-                 marks: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """(first word, lang, count, mark) of each different phrase of ``length`` words whose parts are
-    marked."""
-    lang = langs[words.row]
+def _languages(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The language number of each row, the languages and their hashes."""
+    coded = batch.column("_lang").dictionary_encode()
+    names = coded.dictionary
+    return (coded.indices.to_numpy().astype(np.int64), names,
+            pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False))
+
+
+def _slots(words: Words, word_langs: np.ndarray, length: int) -> np.ndarray:
+    """The bit that marks each run of ``length`` words, from hashes of words and their language."""
     hashes = pd.util.hash_array(words.names.to_numpy(zero_copy_only=False), categorize=False)
     word_hash = hashes[words.codes]
-    total = max(0, len(word_hash) - length + 1)
-    rolled = _mixed(word_hash + lang_hashes[lang])
+    rolled = _mixed(word_hash + word_langs)
     for n in range(1, length):
-        if n == length - 1:
-            slots = rolled >> np.uint64(64 - MARK_BITS)
-            marked = (marks[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
         rolled = _mixed(rolled[:-1] * MIX + word_hash[n:])
-    at = np.arange(total)
-    if length > 1:
-        at = np.flatnonzero((marked[:-1] & marked[1:]).astype(bool)
-                            & (words.piece[:total] == words.piece[length - 1:]))
-    # Equal phrases get equal numbers: exact, one word at a time.
-    number = lang[at]
-    for n in range(length):
-        number = np.unique(number * len(words.names) + words.codes[at + n], return_inverse=True)[1]
+    return rolled >> np.uint64(64 - MARK_BITS)
+
+
+def _different(words: Words, lang: np.ndarray, places: np.ndarray, length: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different phrase of ``length`` words first starts among ``places``, and how often it
+    does."""
+    number = lang[places]
+    for n in range(length):  # equal phrases get equal numbers, one more word at a time
+        number = np.unique(number * len(words.names) + words.codes[places + n], return_inverse=True)[1]
     _, first, counts = np.unique(number, return_index=True, return_counts=True)
-    return at[first], lang[at[first]], counts, (rolled[at[first]] >> np.uint64(64 - MARK_BITS))
+    return places[first], counts
 
 
 def _counted(docs: DataFrame, length: int, marks: np.ndarray | None, least: int) -> DataFrame:
-    """``_lang``, ``_phrase``, ``_count`` and ``_mark`` of the phrases of ``length`` words that occur at
+    """``_lang``, ``_phrase`` and ``_count`` of the phrases of ``length`` words that occur at
     least ``least`` times. With the single words comes the empty phrase, which counts them all."""
     sent = docs.sparkSession.sparkContext.broadcast(marks) if marks is not None else None
 
@@ -109,38 +112,48 @@ def _counted(docs: DataFrame, length: int, marks: np.ndarray | None, least: int)
         table = sent.value if sent else None
         for batch in text_slices(batches, "_text"):
             words = Words(batch.column("_text"))
-            coded = batch.column("_lang").dictionary_encode()
-            langs, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-            lang_hashes = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
-            first, lang, counts, mark = _count_slice(words, langs, lang_hashes, length, table)
+            langs, names, hashes = _languages(batch)
+            lang = langs[words.row]
+            places = np.arange(len(lang))
+            if length > 1:
+                slots = _slots(words, hashes[lang], length - 1)
+                marked = (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
+                whole = words.piece[length - 1:] == words.piece[:max(0, len(lang) - length + 1)]
+                places = np.flatnonzero((marked[:-1] & marked[1:]).astype(bool) & whole)
+            first, counts = _different(words, lang, places, length)
             spans = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(first) + 1) * length, pa.int32()),
                 words.names.take(pa.array(words.codes[(first[:, None] + np.arange(length)).ravel()])))
-            phrases = pc.binary_join(spans, " ")
+            phrases, owners = pc.binary_join(spans, " "), lang[first]
             if length == 1:
-                totals = np.bincount(langs[words.row], minlength=len(names))
-                lang = np.concatenate([lang, np.arange(len(names))])
-                counts = np.concatenate([counts, totals])
-                mark = np.concatenate([mark, np.zeros(len(names), np.uint64)])
                 phrases = pa.concat_arrays([phrases, pa.array([""] * len(names), pa.string())])
+                owners = np.append(owners, np.arange(len(names)))
+                counts = np.append(counts, np.bincount(lang, minlength=len(names)))
             yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(lang)), phrases, pa.array(counts, pa.int64()),
-                 pa.array(mark.astype(np.int64))], names=["_lang", "_phrase", "_count", "_mark"])
+                [names.take(pa.array(owners)), phrases, pa.array(counts, pa.int64())],
+                names=["_lang", "_phrase", "_count"])
 
-    counts = docs.mapInArrow(count, "_lang string, _phrase string, _count long, _mark long")
-    found = stage(counts.groupBy("_lang", "_phrase").agg(
-        F.sum("_count").alias("_count"), F.min("_mark").alias("_mark")).where(
+    counts = docs.mapInArrow(count, "_lang string, _phrase string, _count long")
+    found = stage(counts.groupBy("_lang", "_phrase").agg(F.sum("_count").alias("_count")).where(
         (F.col("_count") >= least) | (F.col("_phrase") == "")), f"phrases_{length}")
     if sent:
         sent.unpersist()
     return found
 
 
-def _marks(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of the phrases' marks: at most 2**MARK_BITS bits, whatever the number of phrases."""
-    chunks = phrases.where("_phrase <> ''").groupBy(
-        F.floor(F.col("_mark") / CHUNK_BITS).cast("long").alias("chunk")).agg(
-        F.bitmap_construct_agg(F.col("_mark") % CHUNK_BITS).alias("bits"))
+def _marks(phrases: DataFrame, length: int) -> np.ndarray:
+    """The bitmap that marks ``phrases`` of ``length`` words: 2**MARK_BITS bits, however many there
+    are."""
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, _, hashes = _languages(batch)
+            words = Words(batch.column("_phrase"))
+            found = _slots(words, hashes[langs[words.row]], length)[::length]
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["slot"])
+
+    chunks = phrases.where("_phrase <> ''").mapInArrow(slots, "slot long").groupBy(
+        F.floor(F.col("slot") / CHUNK_BITS).cast("long").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.col("slot") % CHUNK_BITS).alias("bits"))
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
     for row in chunks.toLocalIterator():
         part = np.frombuffer(row.bits, np.uint8)
@@ -217,7 +230,7 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang",
     level = _counted(named, 1, None, least)
     phrases = level
     for length in range(2, LONGEST + 1):
-        level = _counted(named, length, _marks(level), least)
+        level = _counted(named, length, _marks(level, length - 1), least)
         phrases = phrases.unionByName(level)
     words = F.when(F.col("_phrase") == "", F.array().cast("array<string>")).otherwise(
         F.split("_phrase", " "))
