@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spcflow import config
+from spcflow.functions.payloads import finite_or_null
 from spcflow.functions.timekeys import yyyymm
+from spcflow.operators.baseline import window_baseline
 from spcflow.session import stage
 
 METRIC_COLUMNS = ["timestamp", "device_id", "metric_name", "metric_value", "moving_avg",
@@ -76,3 +79,45 @@ def merge_into_keyed_table(table_path: str, batch: DataFrame, first: bool) -> No
         merged = current.select(*METRIC_COLUMNS, "yyyymm").unionByName(incoming)
     collapsed = stage(with_month(latest_versions(merged)), "metrics_merge")
     write_month_layout(collapsed, table_path, mode="overwrite", dynamic=True)
+
+
+def rolling_statistics(latest: DataFrame, keys: list[str], length: str = config.WINDOW_LENGTH,
+                       slide: str = config.WINDOW_SLIDE) -> DataFrame:
+    """Mean, deviation and count of collapsed history rows per sliding window and ``keys``; values that
+    are not finite count as missing."""
+    rows = latest.withColumn("metric_value", finite_or_null(F.col("metric_value")))
+    return window_baseline(rows, keys, "metric_value", "timestamp", length, slide).select(
+        *keys, "win_start", "win_end", "moving_avg", "moving_stddev", "sample_count")
+
+
+def refresh_rolling_statistics(batch: DataFrame, readings_path: str, statistics_path: str,
+                               first: bool, length: str = config.WINDOW_LENGTH,
+                               slide: str = config.WINDOW_SLIDE) -> list[int]:
+    """Merge newly stored rows into the keyed readings table and bring the table of rolling statistics
+    up to date. Returns the months (yyyymm) of statistics that were written anew.
+
+    A reading belongs to windows that start up to ``length`` before it, so a batch changes windows of
+    its own months and perhaps of the one before each; those in turn need the readings that follow in
+    the next month. No other month is read or written. Applying a batch again changes nothing.
+    """
+    spark = batch.sparkSession
+    merge_into_keyed_table(readings_path, batch, first)
+    reach = F.expr(f"INTERVAL {length}")
+    # One small value per month, not data.
+    months = sorted(r.month for r in batch.select(F.explode(F.array(
+        yyyymm(F.col("timestamp")), yyyymm(F.col("timestamp") - reach))).alias("month"))
+        .distinct().collect())
+    following = [m + 1 if m % 100 < 12 else m + 89 for m in months]
+    readings = spark.read.parquet(readings_path).where(F.col("yyyymm").isin(months + following))
+    windows = rolling_statistics(readings, ["metric_name", "device_id"], length, slide).withColumn(
+        "yyyymm", yyyymm(F.col("win_start"))).where(F.col("yyyymm").isin(months))
+    (windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("yyyymm").parquet(statistics_path))
+    return months
+
+
+def write_bucketed_readings(rows: DataFrame, table: str, buckets: int) -> None:
+    """Store rows as the catalog table ``table``, dealt into ``buckets`` by metric, device and time and
+    sorted within them, so that ``latest_versions`` of the table needs no shuffle."""
+    (rows.select(*METRIC_COLUMNS).repartition(buckets, *REPLACING_KEY).write.mode("errorifexists")
+     .bucketBy(buckets, *REPLACING_KEY).sortBy(*REPLACING_KEY).saveAsTable(table))

@@ -9,7 +9,7 @@ from spcflow import config
 from spcflow.operators.forest import fit_forest, flag_isolated, score_rows
 from spcflow.operators.quantiles import exact_percentile
 from spcflow.plans.history import latest_per_reading
-from spcflow.plans.telemetry import Z_COLUMNS, scored_telemetry
+from spcflow.plans.telemetry import Z_COLUMNS, event_final_verdict, scored_telemetry
 from spcflow.session import stage, table_location
 
 FEATURES = ["metric_value", "z_score"]
@@ -69,12 +69,8 @@ def history_forest_scoring(spark: SparkSession, tables_dir: str, path: str | Non
     percentile as threshold, so that healthy live data is not flagged at a fixed rate. The forest
     and its threshold are stored and loaded again for scoring."""
     out = path or table_location(spark, "history_forest")
-    history = stage(latest_per_reading(spark, tables_dir).select(*HISTORY_IDENTITY, *FEATURES),
-                    "history")
-    enough = history.count() > 1
-    fit_forest(history, FEATURES, HISTORY_IDENTITY).where(F.lit(enough)).write.parquet(
-        f"{out}/nodes")
-    nodes = spark.read.parquet(f"{out}/nodes")
+    nodes = history_forest(spark, tables_dir, out)
+    history = latest_per_reading(spark, tables_dir).select(*HISTORY_IDENTITY, *FEATURES)
     known = stage(score_rows(history, nodes, FEATURES, identity=HISTORY_IDENTITY), "history_scores")
     exact_percentile(known, "iforest_score", 1 - config.FOREST_CONTAMINATION, (),
                      "nearest_rank").select("percentile").write.parquet(f"{out}/threshold")
@@ -94,3 +90,37 @@ def iforest_model_fit(spark: SparkSession, tables_dir: str, path: str | None = N
     out = path or table_location(spark, "iforest_model")
     nodes.withColumnRenamed("_model", "model").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+#: The metrics judged together, as columns of z-scores.
+JOINT_METRICS = ("temperature", "humidity", "pressure", "vibration", "voltage")
+
+
+def joint_moments(verdicts: DataFrame) -> DataFrame:
+    """One row per device and time with the largest z-score of each metric it reported then."""
+    scored = verdicts.where(F.col("device_id").isNotNull() & F.col("z_score").isNotNull()
+                            & F.col("metric_name").isin(*JOINT_METRICS))
+    columns = [f"{metric}_z" for metric in JOINT_METRICS]
+    moments = scored.groupBy("device_id", "timestamp").agg(
+        *(F.max(F.when(F.col("metric_name") == metric, F.col("z_score"))).alias(column)
+          for metric, column in zip(JOINT_METRICS, columns, strict=True)))
+    count = sum((F.col(c).isNotNull().cast("long") for c in columns), F.lit(0).cast("long"))
+    return moments.withColumn("metrics", count)
+
+
+def device_joint_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments at which a device's metrics are odd together, though each alone may look normal: the most
+    isolated five percent under one forest over all five z-scores."""
+    moments = joint_moments(event_final_verdict(spark, tables_dir))
+    return forest_flags(moments, features=[f"{metric}_z" for metric in JOINT_METRICS],
+                        identity=["device_id", "timestamp"])
+
+
+def history_forest(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The stored node table of a forest grown on stored history; empty with fewer than two rows."""
+    out = path or table_location(spark, "history_forest")
+    history = stage(latest_per_reading(spark, tables_dir).select(*HISTORY_IDENTITY, *FEATURES),
+                    "history")
+    fit_forest(history, FEATURES, HISTORY_IDENTITY).where(F.lit(history.count() > 1)).write.parquet(
+        f"{out}/nodes")
+    return spark.read.parquet(f"{out}/nodes")

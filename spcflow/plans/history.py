@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from spcflow import config
 from spcflow.functions.identity import alert_id, anomaly_code
-from spcflow.functions.payloads import finite_or_null
 from spcflow.functions.timekeys import utc_date, yyyymm
-from spcflow.operators.baseline import control_limits, window_baseline
+from spcflow.operators.baseline import control_limits
 from spcflow.operators.history import (
     METRIC_COLUMNS,
     latest_versions,
     merge_into_keyed_table,
+    refresh_rolling_statistics,
+    rolling_statistics,
     write_month_layout,
 )
 from spcflow.plans.tables import SENSOR_METRICS, table_path
@@ -136,11 +137,7 @@ def read_history_range(spark: SparkSession, path: str, metric: str, start: dt.da
 def rolling_stddev(history: DataFrame, length: str = config.WINDOW_LENGTH,
                    slide: str = config.WINDOW_SLIDE) -> DataFrame:
     """Rolling mean and deviation per device over collapsed history rows of one metric."""
-    rows = latest_versions(history).withColumn("metric_value",
-                                               finite_or_null(F.col("metric_value")))
-    base = window_baseline(rows, ["device_id"], "metric_value", "timestamp", length, slide)
-    return base.select("device_id", "win_start", "win_end", "moving_avg", "moving_stddev",
-                       "sample_count")
+    return rolling_statistics(latest_versions(history), ["device_id"], length, slide)
 
 
 def stored_rolling_stddev(spark: SparkSession, tables_dir: str, metric: str = "temperature",
@@ -239,3 +236,21 @@ def metrics_table_upsert(spark: SparkSession, tables_dir: str, path: str | None
     for i, month in enumerate(months):
         merge_into_keyed_table(out, rows.where(F.col("_m") == month).drop("_m"), first=(i == 0))
     return spark.read.parquet(out).select(*METRIC_COLUMNS)
+
+
+def rolling_stats_refresh(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rolling statistics of the whole stored history, kept up to date as each month's newly scored rows
+    are stored: every refresh touches only the months that its rows change."""
+    out = path or table_location(spark, "rolling_statistics")
+    rows = stored_metrics(spark, tables_dir)
+    # One small value per month of history, not data.
+    months = sorted(r.month for r in rows.select(
+        F.trunc(utc_date(F.col("win_end")), "month").alias("month")).distinct().collect())
+    for i, month in enumerate(months):
+        start = dt.datetime(month.year, month.month, 1, tzinfo=UTC)
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        batch = rows.where((F.col("win_end") >= F.lit(start)) & (F.col("win_end") < F.lit(end)))
+        refresh_rolling_statistics(batch, f"{out}/readings", f"{out}/statistics", first=i == 0)
+    return spark.read.parquet(f"{out}/statistics").select(
+        "metric_name", "device_id", "win_start", "win_end", "moving_avg", "moving_stddev",
+        "sample_count")

@@ -391,45 +391,3 @@ def detector_precision_by_fault(spark: SparkSession, tables_dir: str) -> DataFra
         for detector, name in (("SPC_3SIGMA", "spc"), ("Z_SCORE_OUTLIER", "z"))])))
     return rows.select("*", (F.col("flagged") - F.col("matched")).alias("false_alarms"),
                        F.try_divide("matched", "flagged").alias("precision"))
-
-
-def late_drops(readings: DataFrame, batch_interval: str = "1 minute",
-               delay: str = config.WATERMARK_DELAY, length: str = config.WINDOW_LENGTH,
-               slide: str = config.WINDOW_SLIDE) -> DataFrame:
-    """Readings a streaming monitor drops from closed windows, with micro-batches taken as
-    consecutive broker-time intervals of ``batch_interval``.
-
-    A batch's watermark is the largest event time of all earlier batches minus ``delay``; a
-    reading is dropped from each of its windows whose end is at or before the watermark of its
-    batch. The per-batch table has one row per interval of the time span, so its running
-    maximum is a small window and its join is broadcast after a size check.
-    """
-    present = readings.where(F.col("timestamp").isNotNull() & F.col("metric_name").isNotNull())
-    batched = present.withColumn(
-        "batch_start", F.window("received_at", batch_interval).getField("start"))
-    per_batch = batched.groupBy("batch_start").agg(F.max("timestamp").alias("max_event"))
-    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = stage(per_batch.select(
-        "batch_start",
-        (F.max("max_event").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
-    ), "batch_watermarks")
-    from spcflow.operators.joins import bounded_broadcast
-    with_mark = batched.join(bounded_broadcast(marks, config.BROADCAST_MAX_ROWS), "batch_start")
-    windows = assign_windows(with_mark, "timestamp", length, slide)
-    dropped = F.coalesce(F.col("win_end") <= F.col("watermark"), F.lit(False))
-    per_message = windows.groupBy(
-        *READING_COLUMNS, "received_at", "batch_start", "watermark"
-    ).agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.count(F.when(dropped, True)).alias("dropped_windows"),
-    )
-    return per_message.where(F.col("dropped_windows") > 0).withColumn(
-        "fully_dropped", F.col("dropped_windows") == F.col("windows"))
-
-
-def watermark_late_drop(spark: SparkSession, tables_dir: str, batch_interval: str = "1 minute"
-                        ) -> DataFrame:
-    """Audit of the telemetry readings the streaming monitor drops as late, per reading: how
-    many of its windows had closed when its micro-batch arrived, and whether all had."""
-    rows = landed_rows(spark, tables_dir, READING_COLUMNS + ["received_at"])
-    return late_drops(rows, batch_interval)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spcflow import config
 from spcflow.functions.payloads import land_readings, land_telemetry
@@ -19,17 +19,25 @@ from spcflow.operators.detectors import with_spc_flag, with_z_score
 from spcflow.operators.joins import salted_join
 from spcflow.operators.routing import alert_rows, keyed_json_messages, with_route
 from spcflow.operators.validation import strictly_quarantined, strictly_valid
-from spcflow.plans.forest import forest_flags
+from spcflow.operators.forest import score_rows
+from spcflow.plans.forest import FEATURES, ROW_IDENTITY, forest_flags
+from spcflow.plans.monitoring import scored_by_history
 from spcflow.plans.routing import ROUTED_COLUMNS, SENSOR_SCORED_COLUMNS
 from spcflow.session import stage, staged_for_block
 from spcflow.sinks.tables import write_alerts_batch, write_metrics_batch
-from spcflow.sources.messages import MESSAGE_IDENTITY
 from spcflow.streaming.monitor import (
+    END_OF_INPUT_METRIC,
     monitor_rows,
-    once_per_window,
+    monitored_messages,
     spc_monitor_stream,
     streaming_baseline,
+    window_bounds,
 )
+from spcflow.streaming.screening import distinct_stream_messages, in_open_windows
+
+
+#: Size of the quantile sketches of forest scores; their rank error is far below a thousandth.
+SKETCH_SIZE = 4096
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
@@ -44,21 +52,36 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    if sink_format in ("parquet", "json", "text", "csv", "orc"):
+    return _begin(writer, df, available_now,
+                  path if sink_format in ("parquet", "json", "text", "csv", "orc") else None)
+
+
+#: State in RocksDB, which the jobs' own operators need, saved as a log of changes per micro-batch.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _begin(writer: DataStreamWriter, df: DataFrame, available_now: bool, path: str | None = None
+           ) -> StreamingQuery:
+    """Start a query with ``STATE_STORE``. A query keeps the settings it started with, so the session's
+    are put back."""
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
+    try:
+        if available_now:
+            writer = writer.trigger(availableNow=True)
         return writer.start(path)
-    return writer.start()
-
-
-def distinct_stream_messages(messages: DataFrame) -> DataFrame:
-    """One row per message identity in a stream whose copies are equal in every column.
-
-    No message is ever too late: partitions may lag behind each other by any time, and a topic may
-    be read from its start. The price is state that keeps every identity (three small columns per
-    message), so long-running jobs need a state store on disk, such as RocksDB.
-    """
-    return messages.dropDuplicates(list(MESSAGE_IDENTITY))
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 def start_spc_monitor(messages: DataFrame, path: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -66,6 +89,64 @@ def start_spc_monitor(messages: DataFrame, path: str, checkpoint: str, **kw) ->
     return _start(spc_monitor_stream(messages), path, checkpoint, **kw)
 
 
+def start_audited_monitor(messages: DataFrame, path: str, checkpoint: str, **kw) -> StreamingQuery:
+    """The monitor with z-scores and, from the same run, an account of every message it read.
+
+    Both go to one table in the same commits, under ``output=scored`` and ``output=messages``; see
+    ``spcflow.plans.monitoring`` for reports on them."""
+    scored = monitor_rows(messages).withColumn("output", F.lit("scored"))
+    account = monitored_messages(messages).withColumn("output", F.lit("messages"))
+    return _start(scored.unionByName(account, allowMissingColumns=True), path, checkpoint,
+                  partition_by=["output"], **kw)
+
+
+def start_historical_scoring(messages: DataFrame, baselines: DataFrame, path: str, checkpoint: str,
+                             **kw) -> StreamingQuery:
+    """Score each telemetry reading against its own device's stored history (``baselines``, a stored
+    table of ``spcflow.plans.monitoring.device_baselines``), whatever its time. Restart with the same
+    table: live readings never change it."""
+    landed = land_telemetry(distinct_stream_messages(messages)).select(
+        "partition", "offset", "timestamp", "device_id", "metric_name", "metric_value").where(
+        F.col("device_id").isNotNull() & F.col("metric_name").isNotNull())
+    return _start(scored_by_history(landed, baselines), path, checkpoint, **kw)
+
+
+def start_live_forest(messages: DataFrame, nodes: DataFrame, path: str, checkpoint: str,
+                      share: float = config.FOREST_CONTAMINATION, available_now: bool = True
+                      ) -> StreamingQuery:
+    """Flag live rows by a stored forest (``nodes``) and one threshold over all scores so far.
+
+    The scores seen are kept as one mergeable quantile sketch per micro-batch, each holding all earlier
+    ones too, so a restart goes on where it stopped. Rows go to ``path/rows/batch_no=<n>``, sketches to
+    ``path/sketches/batch_no=<n>``; a repeated micro-batch replaces its own."""
+    scored = monitor_rows(messages)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with staged_for_block(spark):
+            rows = stage(score_rows(batch, nodes, FEATURES, identity=ROW_IDENTITY), "live_scores")
+            sketch = rows.agg(F.kll_sketch_agg_double("iforest_score", SKETCH_SIZE).alias("sketch"))
+            if batch_id > 0:
+                # The last sketch before this micro-batch holds all scores before it.
+                earlier = (spark.read.parquet(f"{path}/sketches").where(F.col("batch_no") < batch_id)
+                           .agg(F.max_by("sketch", "batch_no").alias("sketch")))
+                sketch = sketch.unionByName(earlier).where("sketch IS NOT NULL").agg(
+                    F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+            sketch = stage(sketch, "sketch")
+            cut = sketch.select(F.when(F.kll_sketch_get_n_double("sketch") > 0,
+                                       F.kll_sketch_get_quantile_double("sketch", F.lit(1 - share)))
+                                .alias("cut")).first().cut
+            flag = F.when(F.col("iforest_score") > F.lit(cut).cast("double"), 1).otherwise(0)
+            if not rows.isEmpty():
+                rows.select("*", F.lit(cut).cast("double").alias("threshold"),
+                            flag.cast("long").alias("is_iforest_anomaly")).write.mode(
+                    "overwrite").parquet(f"{path}/rows/batch_no={batch_id}")
+            sketch.write.mode("overwrite").parquet(f"{path}/sketches/batch_no={batch_id}")
+
+    writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _begin(writer, scored, available_now)
+
+
 def start_control_limits(messages: DataFrame, path: str, checkpoint: str, **kw
                          ) -> StreamingQuery:
     """Per-metric baselines and limits appended to ``path`` as windows close."""
@@ -126,9 +207,7 @@ def start_streaming_alerts(messages: DataFrame, alerts_path: str, checkpoint: st
         write_alerts_batch(alerts, alerts_path, batch_id, keep=("partition", "offset"))
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if kw.get("available_now", True):
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _begin(writer, scored, kw.get("available_now", True))
 
 
 def start_scored_metrics(messages: DataFrame, metrics_path: str, checkpoint: str,
@@ -138,11 +217,9 @@ def start_scored_metrics(messages: DataFrame, metrics_path: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         write_metrics_batch(batch, metrics_path, batch_id)
 
-    writer = (monitor_rows(messages).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    scored = monitor_rows(messages)
+    writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _begin(writer, scored, available_now)
 
 
 def _publish(messages: DataFrame, path: str, batch_id: int, sink_format: str,
@@ -185,9 +262,7 @@ def start_detect_and_route(messages: DataFrame, routed_path: str, anomaly_path:
             kept.unpersist()
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _begin(writer, scored, available_now)
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -207,17 +282,18 @@ def sensor_streams(messages: DataFrame, length: str = config.WINDOW_LENGTH,
     with their sensor baseline, SPC flag, z-score and z flag, emitted as windows close.
     """
     quarantined = quarantined_messages(messages)
-    valid = strictly_valid(land_readings(messages)).withWatermark("timestamp", delay)
+    valid = strictly_valid(land_readings(messages))
     keys = ["sensor_id", "metric_type"]
-    expanded = once_per_window(valid, length, slide)
-    baseline = streaming_baseline(expanded, sigma, tuple(keys), "reading", "metric_type")
+    end = ("metric_type", END_OF_INPUT_METRIC)
+    expanded = in_open_windows(valid, keys, end, length, slide, delay)
+    values = in_open_windows(valid.select("partition", "offset", "timestamp", "reading", *keys), keys,
+                             end, length, slide, delay)
+    baseline = streaming_baseline(values, sigma, tuple(keys), "reading")
     joined = salted_join(expanded, baseline, ["window", *keys], ["partition", "offset"],
                          config.JOIN_SALT_BUCKETS).select(
         "partition", "offset", "sensor_id", F.timestamp_micros("ts_us").alias("timestamp"),
-        "reading", "metric_type", "json_payload", "kafka_received_at",
-        F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),
-        "moving_avg", "moving_stddev", "ucl", "lcl", "_end",
-    ).where(~F.col("_end")).drop("_end")
+        "reading", "metric_type", "json_payload", "kafka_received_at", *window_bounds(length),
+        "moving_avg", "moving_stddev", "ucl", "lcl")
     scored = with_z_score(with_spc_flag(joined, "reading"), "reading", threshold)
     return quarantined, scored
 
@@ -262,9 +338,7 @@ def run_sensor_pipeline(messages: DataFrame, output_path: str, dead_letter_path:
 
     writer = scored.writeStream.option("checkpointLocation",
                                        f"{checkpoint_root}/enriched").foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return dlq, writer.start()
+    return dlq, _begin(writer, scored, available_now)
 
 
 def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
@@ -330,6 +404,4 @@ def start_clean_metrics_jdbc(messages: DataFrame, url: str, checkpoint: str,
             kept.unpersist()
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _begin(writer, scored, available_now)

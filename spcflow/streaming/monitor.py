@@ -3,7 +3,7 @@
 Shape of the stateful plan (append mode)::
 
     messages -> parse -> watermark(timestamp, 10 min)
-        -> readings x windows, each message once per window   state evicted at window end
+        -> readings x open windows, each message once         state: intervals of offsets
         -> baseline: groupBy(window, metric).agg(...)         state evicted at window end
         -> readings x windows  JOIN  baseline  ON (window, metric)   equi-join on the window
 
@@ -16,7 +16,7 @@ Append mode emits a window's rows once the watermark passes its end. A finite in
 an end-of-input marker: a message whose event time lies far in the future and whose metric is
 ``END_OF_INPUT_METRIC``, sent in two consecutive micro-batches. The first advances the
 watermark so every real window closes; the second is the batch in which the closed windows are
-evicted and emitted. Markers are removed from all outputs.
+evicted and emitted. Markers reach no output.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spcflow import config
@@ -32,7 +32,7 @@ from spcflow.functions.payloads import land_telemetry
 from spcflow.operators.baseline import control_limits
 from spcflow.operators.detectors import with_spc_flag, with_z_score
 from spcflow.operators.joins import salted_join
-from spcflow.operators.windows import window_of
+from spcflow.streaming.screening import in_open_windows, message_audit, micros
 
 END_OF_INPUT_METRIC = "__end_of_input__"
 END_OF_INPUT_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
@@ -64,72 +64,58 @@ def end_of_input_reading_payload(sensor_id: str = "end-of-input") -> str:
     })
 
 
-def watermarked_readings(messages: DataFrame, delay: str = config.WATERMARK_DELAY) -> DataFrame:
-    """Parsed readings with a time and a metric, watermarked on event time."""
-    readings = land_telemetry(messages).select(
-        "partition", "offset", "timestamp", "device_id", "metric_name", "metric_value")
-    present = F.col("timestamp").isNotNull() & F.col("metric_name").isNotNull()
-    return readings.where(present).withWatermark("timestamp", delay)
+def monitored_readings(messages: DataFrame, *more: str) -> DataFrame:
+    """The parsed readings that the monitor works on, with any ``more`` landed columns."""
+    return land_telemetry(messages).select(
+        "partition", "offset", "timestamp", "device_id", "metric_name", "metric_value", *more)
 
 
-def once_per_window(readings: DataFrame, length: str = config.WINDOW_LENGTH,
-                    slide: str = config.WINDOW_SLIDE) -> DataFrame:
-    """Watermarked readings once per ``window`` that holds them, copies of a message removed.
-
-    The window is part of the key that copies share. So Spark frees the keys of a window when the
-    watermark passes its end, and a reading is too late here only when its window has closed. The
-    event time goes on as ``ts_us`` (epoch microseconds), which leaves the window as the only
-    event-time column.
-    """
-    others = [c for c in readings.columns if c != "timestamp"]
-    return readings.select(
-        *others, F.unix_micros("timestamp").alias("ts_us"),
-        window_of("timestamp", length, slide).alias("window"),
-    ).dropDuplicates(["partition", "offset", "window"])
+#: What marks the end of the telemetry input.
+END_MARK = ("metric_name", END_OF_INPUT_METRIC)
 
 
 def streaming_baseline(expanded: DataFrame, sigma: float = config.SIGMA,
-                       keys: tuple[str, ...] = ("metric_name",),
-                       value_col: str = "metric_value", metric_col: str = "metric_name"
+                       keys: tuple[str, ...] = ("metric_name",), value_col: str = "metric_value"
                        ) -> DataFrame:
-    """Per window and key statistics of ``once_per_window`` rows, keeping the window struct.
-
-    ``_end`` marks the end-of-input marker's own windows. It is an aggregate output, so a filter
-    on it stays above the aggregation: filtering the marker by its metric name instead would be
-    pushed below the watermark by the optimizer, and the marker would never advance it.
-    """
+    """Per window and key statistics of ``in_open_windows`` rows, keeping the window struct."""
     value = F.col(value_col)
     agg = expanded.groupBy("window", *keys).agg(
         F.avg(value).alias("moving_avg"),
         F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("moving_stddev"),
         F.count(value).alias("sample_count"),
-        F.max(F.col(metric_col) == F.lit(END_OF_INPUT_METRIC)).alias("_end"),
     )
     lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
     return agg.withColumns({"lcl": lcl, "ucl": ucl})
 
 
+def window_bounds(length: str) -> list[Column]:
+    """``win_start`` and ``win_end`` of the sliding window that a ``window`` struct stands for."""
+    end = F.col("window.end")
+    return [F.timestamp_micros(F.unix_micros(end) - micros(length)).alias("win_start"),
+            end.alias("win_end")]
+
+
 def monitor_rows(messages: DataFrame, length: str = config.WINDOW_LENGTH,
                  slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY,
                  sigma: float = config.SIGMA, threshold: float = config.Z_THRESHOLD,
                  salt_buckets: int = config.JOIN_SALT_BUCKETS) -> DataFrame:
-    """Reading-window rows with baseline, SPC flag, z-score and z flag, from a message stream
-    (or a batch of messages, where nothing is late).
+    """Reading-window rows with baseline, SPC flag, z-score and z flag, from a message
+    stream.
 
     The join state of one (window, metric) holds every reading of that metric in the window; it
     is salted by message identity into ``salt_buckets`` state partitions so a hot metric does
     not pile up in one. The salt count is part of the state layout: keep it across restarts.
     """
-    expanded = once_per_window(watermarked_readings(messages, delay), length, slide)
-    baseline = streaming_baseline(expanded, sigma)
-    joined = salted_join(expanded, baseline, ["window", "metric_name"], ["partition", "offset"],
-                         salt_buckets)
+    readings = monitored_readings(messages)
+    expanded = in_open_windows(readings, ["metric_name"], END_MARK, length, slide, delay)
+    values = in_open_windows(readings.drop("device_id"), ["metric_name"], END_MARK, length, slide,
+                             delay)
+    joined = salted_join(expanded, streaming_baseline(values, sigma), ["window", "metric_name"],
+                         ["partition", "offset"], salt_buckets)
     restored = joined.select(
         "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "device_id",
-        "metric_name", "metric_value", F.col("window.start").alias("win_start"),
-        F.col("window.end").alias("win_end"), "moving_avg", "moving_stddev", "sample_count",
-        "ucl", "lcl", "_end",
-    ).where(~F.col("_end")).drop("_end")
+        "metric_name", "metric_value", *window_bounds(length), "moving_avg", "moving_stddev",
+        "sample_count", "ucl", "lcl")
     return with_z_score(with_spc_flag(restored, "metric_value"), "metric_value", threshold)
 
 
@@ -142,8 +128,23 @@ def control_limit_stream(messages: DataFrame, length: str = config.WINDOW_LENGTH
                          slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY,
                          sigma: float = config.SIGMA) -> DataFrame:
     """Per-metric window baselines and limits, one row per closed window, in append mode."""
-    expanded = once_per_window(watermarked_readings(messages, delay), length, slide)
-    baseline = streaming_baseline(expanded, sigma)
-    return baseline.where(~F.col("_end")).select(
-        F.col("window.start").alias("win_start"), F.col("window.end").alias("win_end"),
-        "metric_name", "moving_avg", "moving_stddev", "sample_count", "lcl", "ucl")
+    expanded = in_open_windows(monitored_readings(messages).drop("device_id"), ["metric_name"],
+                               END_MARK, length, slide, delay)
+    return streaming_baseline(expanded, sigma).select(
+        *window_bounds(length), "metric_name", "moving_avg", "moving_stddev", "sample_count", "lcl",
+        "ucl")
+
+
+def monitored_messages(messages: DataFrame, length: str = config.WINDOW_LENGTH,
+                       slide: str = config.WINDOW_SLIDE, delay: str = config.WATERMARK_DELAY
+                       ) -> DataFrame:
+    """An account of every message the monitor reads, as it reads it: the reading, the ``watermark`` it
+    met (null before the first), how many ``windows`` hold it and how many of those were closed
+    (``late_windows``). ``usable`` is false for messages without a time or metric."""
+    audit = message_audit(monitored_readings(messages, "received_at"), ["metric_name"], END_MARK,
+                          length, slide, delay)
+    mark = F.timestamp_millis(F.when(F.col("watermark_ms") > 0, F.col("watermark_ms")))
+    return audit.where(~F.col("metric_name").eqNullSafe(F.lit(END_OF_INPUT_METRIC))).select(
+        "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"), "device_id",
+        "metric_name", "metric_value", "received_at", "usable", "windows", "late_windows",
+        mark.alias("watermark"))

@@ -139,3 +139,20 @@ def test_lagging_partitions_lose_no_message(spark, scratch_dir):
     start_dead_letter_replay(stream, f"{scratch_dir}/out", f"{scratch_dir}/state").awaitTermination()
     got = spark.read.parquet(f"{scratch_dir}/out").select("partition", "offset").collect()
     assert sorted(map(tuple, got)) == [(part, offset) for part in range(4) for offset in range(10)]
+
+
+def test_window_closed_by_the_batch_before_takes_no_more_readings(spark, scratch_dir):
+    """A reading that arrives right after the watermark has passed its windows is in none of them; one
+    with some windows still open is in those alone."""
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [(0, (3600, 1.0))], 1_000)
+    _write_batch(spark, src, 1, [(1, (600, 2.0)), (2, (2850, 3.0)), (0, (3600, 1.0))], 1_010)
+    _marker_batches(spark, src, 2, 2_000)
+    out = _run(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    ends = {}
+    for row in out.collect():
+        ends.setdefault(row.offset, []).append(
+            int((row.win_end.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) // 60)
+    # The watermark stands at minute 50 when the second file comes.
+    assert {k: sorted(v) for k, v in ends.items()} == {0: [61, 62, 63, 64, 65], 2: [51, 52]}
