@@ -3,7 +3,7 @@ logistic regression trained by follow-the-regularised-leader with elastic-net pe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -48,26 +48,31 @@ def ngram_scores(texts: list[str], table: np.ndarray) -> np.ndarray:
     return _SCALE * total / sizes[:, None]
 
 
-def with_frequencies(docs: DataFrame, text: str = "text", fold_case: bool = False) -> DataFrame:
+def with_frequencies(docs: DataFrame, text: str = "text", fold_case: bool = False,
+                     note: tuple[str, Callable[[str], int]] | None = None) -> DataFrame:
     """``docs`` with each whole text replaced by its n-grams: ``features`` (32-bit feature numbers)
-    and ``frequencies`` (32-bit floats), both binary. Null texts count as empty."""
+    and ``frequencies`` (32-bit floats), both binary. Null texts count as empty. ``note`` names a
+    further column and the function of a text that fills it."""
     others = [c for c in docs.columns if c != text]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
-            found = []
-            for value in texts_of(batch, text):
+            found, texts = [], texts_of(batch, text)
+            for value in texts:
                 orders, _ = ngram_features([value.lower() if fold_case else value])
                 features, counts = np.unique(np.concatenate(orders), return_counts=True)
                 found.append((features.astype("<u4").tobytes(),
                               (_SCALE * counts / len(orders[0])).astype("<f4").tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others),
-                 *(pa.array(column, pa.binary()) for column in zip(*found, strict=True))],
-                names=[*others, "features", "frequencies"])
+                 *(pa.array(column, pa.binary()) for column in zip(*found, strict=True)),
+                 *([pa.array(map(note[1], texts), pa.int32())] if note else [])],
+                names=[*others, "features", "frequencies", *([note[0]] if note else [])])
 
     schema = StructType([docs.schema[c] for c in others]).add("features", "binary").add(
         "frequencies", "binary")
+    if note:
+        schema = schema.add(note[0], "integer")
     return docs.select(*others, text).mapInArrow(counted, schema)
 
 

@@ -128,9 +128,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     sample = with_frequencies(
         facts.filter(F.length(text) > 0)
         .join(F.broadcast(chosen.select(key, "_label").unionByName(spare)), key)
-        .select("_label", "_facts", text,
-                F.udf(repetition, "int", useArrow=True)(text).alias("_repetition")),
-        text).toPandas()
+        .select("_label", "_facts", text), text, note=("_repetition", repetition)).toPandas()
     model = None
     if {0, 1} <= set(sample["_label"]):
         idf = inverse_document_frequencies(docs, text)
