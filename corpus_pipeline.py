@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, tables folder), works on everything its predecessor kept, and
-returns what goes on. All but the last return the columns of ``documents``.
+returns what goes on. All but the last return the columns of ``documents``. Documents without text are
+rejected by the first stage, repeated rows are merged by the third, and empty tables stay empty.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spcflow.config import BROADCAST_MAX_ROWS
@@ -45,15 +46,37 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return _without(docs, score_quality(docs, labels).filter(~F.col("keep")))
 
 
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """One row per document id: of rows that share one, the greatest. Other rows do not move."""
+    shared = stage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared_ids")
+    if shared.isEmpty():
+        return docs
+    ids = bounded_broadcast(shared, BROADCAST_MAX_ROWS)
+    merged = docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(merged)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, join_similar(docs).filter("doc_id <> component_id"))
+    """Keep one document of each group of near duplicates, the one with the smallest id. Repeated rows
+    of it are one document."""
+    single = _one_per_id(docs)
+    return _without(single, join_similar(single).filter("doc_id <> component_id"))
+
+
+def without_torn_characters(text: Column) -> Column:
+    """Text from bytes that cuts may have split characters of: what is left of those goes. Replacement
+    characters that were there before stay, so they are spelt differently while torn ones are found."""
+    spelt = F.replace(F.replace(text, F.lit("\x1a"), F.lit("\x1aA")), F.lit("\ufffd"), F.lit("\x1aF"))
+    whole = F.replace(F.make_valid_utf8(spelt), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\x1aF"), F.lit("\ufffd")), F.lit("\x1aA"), F.lit("\x1a"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus; documents left without text go. A character
-    that a cut runs through goes as well."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    """Cut passages that occur earlier in the corpus; documents left without text go. All other texts
+    stay as they are."""
+    kept = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, without_torn_characters(kept)).otherwise(kept)
     cut = (remove_repeats(docs, keep_row=True).filter(F.octet_length("kept") > 0)
            .select("row.*", text.alias("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
