@@ -179,15 +179,19 @@ def start_dead_letter_archive(messages: DataFrame, archive_path: str, rejects_pa
                               ) -> tuple[StreamingQuery, StreamingQuery]:
     """Archive dead letters as JSON lines partitioned by date, device and metric, and keep the
     rejects as a second output. Each sink has its own checkpoint under ``checkpoint_root``."""
-    distinct = distinct_stream_messages(messages)
-    letters = distinct.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("received_at"),
-        F.col("value").cast("string").alias("payload"))
     ok = F.coalesce(is_archivable(F.col("payload")), F.lit(False))
-    archivable = with_archive_key(with_archive_fields(letters.where(ok)), "received_at").select(
+
+    def letters() -> DataFrame:
+        # Spark changes the settings of a Python step while it runs, so queries that run at the same time
+        # must not share one.
+        return distinct_stream_messages(messages).select(
+            "topic", "partition", "offset", F.col("timestamp").alias("received_at"),
+            F.col("value").cast("string").alias("payload"))
+
+    archivable = with_archive_key(with_archive_fields(letters().where(ok)), "received_at").select(
         "topic", "partition", "offset", "received_at", "archive_key", "payload", "year",
         "month", "day", "device_id", "metric_name")
-    rejected = letters.where(~ok).select(
+    rejected = letters().where(~ok).select(
         "topic", "partition", "offset", "received_at", F.col("payload").alias("value"))
     archive = _start(archivable, archive_path, f"{checkpoint_root}/archive", sink_format="json",
                      partition_by=["year", "month", "day", "device_id", "metric_name"], **kw)
