@@ -226,15 +226,24 @@ def stored_flag_audit(spark: SparkSession, tables_dir: str, sigma: float = confi
     )
 
 
+def _by_month(rows: DataFrame, time: str) -> list[DataFrame]:
+    """``rows`` as one part per UTC month of ``time``, oldest first. Parts are plain time ranges, which the
+    scan of a stored table can skip data by."""
+    # One small value per month of history, not data.
+    months = sorted(r.month for r in rows.select(
+        F.trunc(utc_date(F.col(time)), "month").alias("month")).distinct().collect())
+    starts = [dt.datetime(month.year, month.month, 1, tzinfo=UTC) for month in months]
+    return [rows.where((F.col(time) >= F.lit(start))
+                       & (F.col(time) < F.lit((start + dt.timedelta(days=32)).replace(day=1))))
+            for start in starts]
+
+
 def metrics_table_upsert(spark: SparkSession, tables_dir: str, path: str | None = None
                          ) -> DataFrame:
     """Stored rows merged month by month, oldest first, into a keyed metrics table."""
     out = path or table_location(spark, "metrics_keyed")
-    rows = stored_metrics(spark, tables_dir).withColumn("_m", yyyymm(F.col("timestamp")))
-    # The batch list is one small value per month of history, not data.
-    months = sorted(r[0] for r in rows.select("_m").distinct().collect())
-    for i, month in enumerate(months):
-        merge_into_keyed_table(out, rows.where(F.col("_m") == month).drop("_m"), first=(i == 0))
+    for i, batch in enumerate(_by_month(stored_metrics(spark, tables_dir), "timestamp")):
+        merge_into_keyed_table(out, batch, first=(i == 0))
     return spark.read.parquet(out).select(*METRIC_COLUMNS)
 
 
@@ -242,14 +251,7 @@ def rolling_stats_refresh(spark: SparkSession, tables_dir: str, path: str | None
     """Rolling statistics of the whole stored history, kept up to date as each month's newly scored rows
     are stored: every refresh touches only the months that its rows change."""
     out = path or table_location(spark, "rolling_statistics")
-    rows = stored_metrics(spark, tables_dir)
-    # One small value per month of history, not data.
-    months = sorted(r.month for r in rows.select(
-        F.trunc(utc_date(F.col("win_end")), "month").alias("month")).distinct().collect())
-    for i, month in enumerate(months):
-        start = dt.datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        batch = rows.where((F.col("win_end") >= F.lit(start)) & (F.col("win_end") < F.lit(end)))
+    for i, batch in enumerate(_by_month(stored_metrics(spark, tables_dir), "win_end")):
         refresh_rolling_statistics(batch, f"{out}/readings", f"{out}/statistics", first=i == 0)
     return spark.read.parquet(f"{out}/statistics").select(
         "metric_name", "device_id", "win_start", "win_end", "moving_avg", "moving_stddev",
