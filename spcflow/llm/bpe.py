@@ -14,16 +14,22 @@ import struct
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from spcflow.llm.text_batches import text_slices, texts_of
 from spcflow.session import ship_package
 
 WORD_END = "</w>"
+NORMAL_FORM = Sequence([NFC(), Lowercase()])
+#: Characters that may need composing; all before them are in normal form.
+NOT_LATIN = re.compile("[\u0300-\U0010ffff]")
 #: Words whose ids a task remembers; the memory is emptied when full.
 CACHED_WORDS = 400_000
 ID_BITS, POSITION_BITS = 20, 40
@@ -40,11 +46,26 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+@cache
+def _newer_characters() -> dict[str, str]:
+    """Letters ("L") and numbers ("N") that the tokenizers library knows but Python's tables do not."""
+    # planes beyond the third hold no letters
+    unknown = [chr(c) for c in range(0x80, 0x40000) if unicodedata.category(chr(c)) == "Cn"]
+
+    def apart(kind: str) -> set[str]:
+        split = Split(Regex(rf"[\p{{{kind}}}]"), "removed", invert=True)
+        return {piece for piece, _ in split.pre_tokenize_str("".join(unknown))}
+
+    return {c: kind for kind in "LN" for c in apart(kind)}
+
+
 def _category_class(kind: str, last: int) -> str:
     """A regular-expression class body of all characters up to ``last`` in a Unicode category."""
+    newer = _newer_characters() if last > 0x7F else {}
     ranges, start = [], None
     for code in range(last + 2):
-        inside = code <= last and unicodedata.category(chr(code))[0] == kind
+        inside = code <= last and (unicodedata.category(chr(code))[0] == kind
+                                   or newer.get(chr(code)) == kind)
         if inside and start is None:
             start = code
         elif not inside and start is not None:
@@ -132,8 +153,9 @@ class WordBpe:
     def _encode_plain(self, text: str) -> bytes:
         planes = 0
         if not text.isascii():
-            # lower-casing works character by character: no special form for a final sigma
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            # the library orders combining marks and lower-cases by newer tables than Python's
+            if NOT_LATIN.search(text):
+                text = NORMAL_FORM.normalize_str(text)
             planes = 1 + (len(text.encode("utf-16-le")) > 2 * len(text))
         words, cache = self.patterns[planes].findall(text.lower()), self.cache
         try:

@@ -9,6 +9,7 @@ reported as some other, less specific license.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -186,6 +187,27 @@ def signature_rules() -> dict[bytes, list[Rule]]:
     return dict(by_keyword)
 
 
+class Intervals:
+    """Intervals of a text, to tell whether a further one lies inside any of them.
+
+    Only those that lie in no other one are remembered. Their starts and ends then rise together, so
+    the one to compare with is found by bisection.
+    """
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Adds an interval, unless it lies inside an earlier one; tells whether it was added."""
+        before = bisect_right(self.starts, start) - 1
+        if before >= 0 and self.ends[before] >= end:
+            return False
+        inside = slice(bisect_left(self.starts, start), bisect_right(self.ends, end))
+        self.starts[inside], self.ends[inside] = [start], [end]
+        return True
+
+
 def scan(text: str) -> tuple:
     """(words, base places, first and last base place, base labels, labels, score) of a text."""
     words = b" ".join(text.encode().translate(FOLD).split())
@@ -194,17 +216,19 @@ def scan(text: str) -> tuple:
         if keyword in words:
             found += [(-rule.priority, hit.start() - hit.end(), hit.start(), hit.end(), rule)
                       for rule in rules for hit in rule.pattern.finditer(words)]
-    kept: list[tuple[int, int, Rule]] = []
+    kept, labels, score = Intervals(), set(), 0.0
     for *_, start, end, rule in sorted(found, key=lambda hit: hit[:4]):
         if rule.priority == 1:
-            places.append(words.count(b" ", 0, start))
+            places.append(start)
             base.add(rule.label)
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    labels = base | {rule.label for *_, rule in kept}
-    return (words.count(b" ") + 1 if words else 0, len(places), min(places, default=None),
-            max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)),
-            max((rule.confidence for *_, rule in kept), default=0.0))
+        if kept.add(start, end):
+            labels.add(rule.label)
+            score = max(score, rule.confidence)
+    first, last = min(places, default=None), max(places, default=None)
+    return (words.count(b" ") + 1 if words else 0, len(places),
+            None if first is None else words.count(b" ", 0, first),
+            None if last is None else words.count(b" ", 0, last),
+            ",".join(sorted(base)), ",".join(sorted(base | labels)), score)
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

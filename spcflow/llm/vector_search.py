@@ -47,8 +47,18 @@ def whole_vectors(vectors: DataFrame, key: str, embedding: str, scale: int) -> D
         converted, f"`{key}` {kind}, vector binary, energy double")
 
 
+def _whole(vectors: Iterable[bytes]) -> np.ndarray:
+    return np.array([np.frombuffer(v, "<i8") for v in vectors], np.int64)
+
+
 def _matrix(vectors: Iterable[bytes]) -> np.ndarray:
-    return np.array([np.frombuffer(v, "<i8") for v in vectors], np.float64)
+    return _whole(vectors).astype(np.float64)
+
+
+def _rounding(most: float, dimension: int) -> float:
+    """How far an inner product of vectors with squared lengths up to ``most`` may be off in floating
+    point. It is exact while all its sums fit the 53 bits of a double."""
+    return 0.0 if most < 2 ** 52 else 2 * (dimension + 2) * most * 2 ** -52
 
 
 def _lifted(matrix: np.ndarray, most: float) -> np.ndarray:
@@ -80,8 +90,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     smaller key. Vectors that are null or hold a null or non-finite component take no part, and
     vectors are compared with those of the same dimension. Keys are integers; rows that repeat a
     key count each, except against themselves. Every vector is indexed; only the pivots come from a
-    sample, and they do not change the result. Queries are searched in blocks, so what is sent to
-    the tasks has a fixed size.
+    sample, and they do not change the result. Queries are searched in blocks, one after the other, so
+    what the driver holds and sends to the tasks has a fixed size. Scores are exact as far as they fit
+    64 bits: where doubles would round them, they only choose candidates, with a margin for the error.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -142,24 +153,28 @@ def _search(points: DataFrame, facts, is_query: Column, k: int, key: str) -> lis
         # queries keep a zero in the added coordinate, so inner products stay as they are
         flat = np.column_stack([matrix, np.zeros(len(matrix))])
         sent = spark.sparkContext.broadcast(
-            (ids, matrix, _distances(flat, pivots), floor, most, k))
-        found.append(index.mapInArrow(_searcher(sent, key),
-                                      f"query_id long, `{key}` long, score long"))
+            (ids, _whole(asked["vector"]), _distances(flat, pivots), floor, most, k))
+        found.append(stage(index.mapInArrow(
+            _searcher(sent, key), f"query_id long, `{key}` long, score long"), "nearest"))
+        sent.unpersist()
     return found
 
 
 def _searcher(sent, key: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, matrix, to_pivots, floor, most, k = sent.value
-        floor = floor.copy()
+        ids, whole_queries, to_pivots, floor, most, k = sent.value
+        matrix = whole_queries.astype(np.float64)
+        margin = _rounding(most, matrix.shape[1])
+        floor = floor - margin
         # twice the inner product of a query and a vector is this sum less their squared distance
         reach = (matrix * matrix).sum(axis=1) + most
         slack = 1e-6 * reach + 1
-        best: list[list[tuple[float, int]]] = [[] for _ in ids]
+        best: list[list[tuple[int, int]]] = [[] for _ in ids]
         for batch in batches:
             if not batch.num_rows:
                 continue
-            vectors, keys = _matrix(batch.column("vector").to_pylist()), batch.column(key).to_numpy()
+            whole, keys = _whole(batch.column("vector").to_pylist()), batch.column(key).to_numpy()
+            vectors = whole.astype(np.float64)
             pivot, distance = batch.column("pivot").to_numpy(), batch.column("distance").to_numpy()
             cuts = np.unique(np.concatenate([np.flatnonzero(np.diff(pivot, prepend=-1)),
                                              np.arange(0, len(pivot), ANNULUS), [len(pivot)]]))
@@ -178,12 +193,14 @@ def _searcher(sent, key: str):
                 hits = np.isfinite(scores) & (scores >= floor[open_queries][:, None])
                 for at in np.flatnonzero(hits.any(axis=1)):
                     query = open_queries[at]
-                    merged = best[query] + list(zip((-scores[at][hits[at]]).tolist(),
-                                                    keys[rows][hits[at]].tolist(), strict=True))
+                    exact = (whole[rows][hits[at]] @ whole_queries[query] if margin
+                             else scores[at][hits[at]].astype(np.int64))
+                    merged = best[query] + list(zip((-exact).tolist(), keys[rows][hits[at]].tolist(),
+                                                    strict=True))
                     best[query] = sorted(merged)[:k]
                     if len(best[query]) == k:
-                        floor[query] = max(floor[query], -best[query][-1][0])
-        rows = [(int(ids[q]), found, int(-score)) for q, own in enumerate(best)
+                        floor[query] = max(floor[query], -best[query][-1][0] - margin)
+        rows = [(int(ids[q]), found, -score) for q, own in enumerate(best)
                 for score, found in own]
         columns = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spcflow.llm import repeats
-from spcflow.llm.bpe import encode_and_decode
+from spcflow.llm.bpe import WordBpe, encode_and_decode
 from spcflow.llm.fingerprints import fingerprint_documents
 from spcflow.llm.language import identify_language
-from spcflow.llm.licenses import scan, scan_licenses
+from spcflow.llm.licenses import Intervals, scan, scan_licenses
 from spcflow.llm.packing import pack_documents
 from spcflow.llm.quality import score_quality
 from spcflow.llm.repeats import known_repeats, remove_repeats, repeat_groups
@@ -243,3 +243,31 @@ def test_empty_tables(spark, tokenizers):
                    scan_licenses(empty), identify_language(empty, F.lit(True)),
                    pack_documents(empty, f"{tokenizers}/byte_bpe_50k.json")):
         assert result.count() == 0
+
+
+def test_words_of_any_characters_are_encoded_as_by_the_library(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as file:
+        encoder = WordBpe(file.read())
+    library, chance = Tokenizer.from_file(path), random.Random(7)
+    characters = [chr(c) for c in range(1, 0x34000) if not 0xD800 <= c < 0xE000]
+    texts = ["\u0eb8\u08ca", "\u0c3c\u0c4d", "\u039f\u03a3 \u0130"]
+    texts += ["".join(chance.choices(characters[:size], k=20)) for size in (0x1000, 0x33000)
+              for _ in range(2000)]
+    for text in texts:
+        assert memoryview(encoder.encode(text)).cast("I").tolist() == library.encode(
+            text, add_special_tokens=False).ids
+
+
+def test_notices_inside_others_are_found_in_any_order():
+    chance = random.Random(8)
+    for _ in range(300):
+        kept, seen = Intervals(), []
+        for _ in range(30):
+            start = chance.randrange(20)
+            end = start + chance.randrange(1, 10)
+            inside = any(a <= start and end <= b for a, b in seen)
+            assert kept.add(start, end) == (not inside)
+            seen.append((start, end))

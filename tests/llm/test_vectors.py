@@ -47,3 +47,24 @@ def test_index_files_may_be_read_in_any_order(spark, monkeypatch):
     whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
     assert set(map(tuple, top_inner_products(table, F.col("vec_id") % 10 == 0).collect())
                ) == _brute_force(whole)
+
+
+def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
+    chance = random.Random(5)
+    rows = [(i, [chance.uniform(90_000, 110_000) for _ in range(16)]) for i in range(200)]
+    # differences in the last component alone decide between these
+    rows += [(200 + i, rows[0][1][:-1] + [rows[0][1][-1] + i / 1024]) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    assert set(map(tuple, top_inner_products(table, F.col("vec_id") % 10 == 0).collect())
+               ) == _brute_force(whole)
+
+
+def test_queries_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    chance = random.Random(6)
+    rows = [(i, [chance.gauss(0, 1) for _ in range(4)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    assert set(map(tuple, top_inner_products(table, F.col("vec_id") % 10 == 0).collect())
+               ) == _brute_force(whole)
