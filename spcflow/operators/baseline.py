@@ -2,8 +2,10 @@
 
 The baseline of a window pools every reading of its key (a metric, or a sensor and metric)
 whose event time lies in the window, including the reading being scored and later readings of
-the same window. It is a grouped aggregate with map-side partial aggregation, so a hot key costs
-one partial row per task rather than one shuffled row per reading.
+the same window. Stored readings are summed up once per pane, the longest time that fits both the
+length and the slide of the windows, and panes are merged into the windows that contain them. Both steps are grouped aggregates with map-side partial
+aggregation, so a hot key costs one partial row per task and pane rather than one shuffled row per
+reading. A stream is aggregated by window directly, as its watermark needs.
 
 Readings are then expanded to their windows and equi-joined to the baseline on (window, key).
 An equi-join on the window, rather than a range join on its bounds, keeps the join's streaming
@@ -13,7 +15,9 @@ state bounded by the watermark and lets the batch planner hash on the window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +48,16 @@ def window_baseline(df: DataFrame, keys: Sequence[str], value_col: str,
     for key in keys:
         present = present & F.col(key).isNotNull()
     value = F.col(value_col)
-    agg = (
-        df.where(present)
-        .groupBy(window_of(time_col, length, slide).alias("window"), *keys)
-        .agg(
+    pane = common_pane(length, slide)
+    if df.isStreaming or pane == common_pane(length, length):
+        agg = df.where(present).groupBy(window_of(time_col, length, slide).alias("window"), *keys).agg(
             F.avg(value).alias("moving_avg"),
             F.coalesce(F.stddev_samp(value), F.lit(0.0)).alias("moving_stddev"),
             F.count(value).alias("sample_count"),
         )
-    )
+    else:
+        agg = merge_panes(pane_statistics(df.where(present), keys, value, time_col, pane), keys, length,
+                          slide)
     lcl, ucl = control_limits(F.col("moving_avg"), F.col("moving_stddev"), sigma)
     out = agg.select(
         *(["window"] if keep_window_struct else []),
@@ -65,6 +70,40 @@ def window_baseline(df: DataFrame, keys: Sequence[str], value_col: str,
     return out
 
 
+def common_pane(length: str, slide: str) -> str:
+    """The longest interval that both the length and the slide of windows are multiples of."""
+    micros = gcd(*(pd.Timedelta(interval).value // 1000 for interval in (length, slide)))
+    return f"{micros} microseconds"
+
+
+def pane_statistics(df: DataFrame, keys: Sequence[str], value: Column, time_col: str,
+                    pane: str) -> DataFrame:
+    """Count, mean, sum of squared deviations, minimum and maximum of ``value`` per key and pane."""
+    return df.groupBy(F.window(time_col, pane).alias("_pane"), *keys).agg(
+        F.count(value).alias("_n"), F.avg(value).alias("_mean"),
+        (F.var_pop(value) * F.count(value)).alias("_squares"),
+        F.min(value).alias("_low"), F.max(value).alias("_high"))
+
+
+def merge_panes(panes: DataFrame, keys: Sequence[str], length: str, slide: str) -> DataFrame:
+    """Mean, sample deviation and count per key and sliding ``window`` from the panes inside it.
+
+    The deviation combines each pane's own with its mean's distance from the window's mean. That
+    is exactly 0.0 where all values are equal, whatever the rounding of the means.
+    """
+    start = F.col("_pane.start")
+    parts = F.collect_list(F.when(F.col("_n") > 0, F.struct("_n", "_mean", "_squares")))
+    merged = panes.withColumn("_start", start).groupBy(
+        window_of("_start", length, slide).alias("window"), *keys).agg(
+        parts.alias("_parts"), F.sum("_n").alias("sample_count"),
+        F.try_divide(F.sum(F.col("_n") * F.col("_mean")), F.sum("_n")).alias("moving_avg"),
+        (F.min("_low") < F.max("_high")).alias("_varied"))
+    squares = F.aggregate("_parts", F.lit(0.0), lambda total, part: total + part["_squares"]
+                          + part["_n"] * F.pow(part["_mean"] - F.col("moving_avg"), F.lit(2.0)))
+    return merged.withColumn("moving_stddev", F.when(
+        F.col("_varied"), F.sqrt(squares / (F.col("sample_count") - 1))).otherwise(F.lit(0.0)))
+
+
 def attach_baseline(events: DataFrame, baseline: DataFrame, keys: Sequence[str],
                     time_col: str = "timestamp", length: str = config.WINDOW_LENGTH,
                     slide: str = config.WINDOW_SLIDE,

@@ -41,18 +41,18 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def write_month_layout(rows: DataFrame, path: str, mode: str = "errorifexists",
-                       partitions: int | None = None, dynamic: bool = False) -> None:
+                       dynamic: bool = False) -> None:
     """Write rows partitioned by ``yyyymm``, sorted within files by metric, device and time.
 
     Rows are range-partitioned on the full sort key before writing, so a month with most of the
     rows is spread over many tasks instead of landing in one, and each file holds a contiguous,
-    sorted slice that range reads can skip by its statistics.
+    sorted slice that range reads can skip by its statistics. Adaptive execution merges small ranges, so
+    the number of files follows the data's size.
     """
     sort_key = ["yyyymm", "metric_name", "device_id", "timestamp"]
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     laid_out = with_month(rows) if "yyyymm" not in rows.columns else rows
     writer = (
-        laid_out.repartitionByRange(n, *sort_key)
+        laid_out.repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
         .write.mode(mode)
     )

@@ -144,10 +144,16 @@ def stored_rolling_stddev(spark: SparkSession, tables_dir: str, metric: str = "t
                           range_start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=UTC),
                           range_end: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=UTC),
                           length: str = config.WINDOW_LENGTH,
-                          slide: str = config.WINDOW_SLIDE) -> DataFrame:
-    """Rolling mean and deviation per device for one metric over [range_start, range_end)."""
-    history = read_history_range(spark, table_path(tables_dir, SENSOR_METRICS), metric,
-                                 range_start, range_end)
+                          slide: str = config.WINDOW_SLIDE, layout: str | None = None) -> DataFrame:
+    """Rolling mean and deviation per device for one metric over [range_start, range_end).
+
+    Reads only the months needed from ``layout``, the history partitioned by month (see
+    ``metrics_month_layout``), which is written first if none is named.
+    """
+    if layout is None:
+        layout = table_location(spark, "metrics_month_layout")
+        write_month_layout(stored_metrics(spark, tables_dir), layout)
+    history = read_history_range(spark, layout, metric, range_start, range_end)
     return rolling_stddev(history, length, slide)
 
 
