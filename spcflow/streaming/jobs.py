@@ -52,7 +52,7 @@ def _start(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _begin(writer, df, available_now,
+    return begin_query(writer, df, available_now,
                   path if sink_format in ("parquet", "json", "text", "csv", "orc") else None)
 
 
@@ -64,7 +64,7 @@ STATE_STORE = {
 }
 
 
-def _begin(writer: DataStreamWriter, df: DataFrame, available_now: bool, path: str | None = None
+def begin_query(writer: DataStreamWriter, df: DataFrame, available_now: bool, path: str | None = None
            ) -> StreamingQuery:
     """Start a query with ``STATE_STORE``. A query keeps the settings it started with, so the session's
     are put back."""
@@ -144,7 +144,7 @@ def start_live_forest(messages: DataFrame, nodes: DataFrame, path: str, checkpoi
             sketch.write.mode("overwrite").parquet(f"{path}/sketches/batch_no={batch_id}")
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _begin(writer, scored, available_now)
+    return begin_query(writer, scored, available_now)
 
 
 def start_control_limits(messages: DataFrame, path: str, checkpoint: str, **kw
@@ -211,7 +211,7 @@ def start_streaming_alerts(messages: DataFrame, alerts_path: str, checkpoint: st
         write_alerts_batch(alerts, alerts_path, batch_id, keep=("partition", "offset"))
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _begin(writer, scored, kw.get("available_now", True))
+    return begin_query(writer, scored, kw.get("available_now", True))
 
 
 def start_scored_metrics(messages: DataFrame, metrics_path: str, checkpoint: str,
@@ -223,7 +223,7 @@ def start_scored_metrics(messages: DataFrame, metrics_path: str, checkpoint: str
 
     scored = monitor_rows(messages)
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _begin(writer, scored, available_now)
+    return begin_query(writer, scored, available_now)
 
 
 def _publish(messages: DataFrame, path: str, batch_id: int, sink_format: str,
@@ -266,7 +266,7 @@ def start_detect_and_route(messages: DataFrame, routed_path: str, anomaly_path:
             kept.unpersist()
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _begin(writer, scored, available_now)
+    return begin_query(writer, scored, available_now)
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -342,7 +342,7 @@ def run_sensor_pipeline(messages: DataFrame, output_path: str, dead_letter_path:
 
     writer = scored.writeStream.option("checkpointLocation",
                                        f"{checkpoint_root}/enriched").foreachBatch(write)
-    return dlq, _begin(writer, scored, available_now)
+    return dlq, begin_query(writer, scored, available_now)
 
 
 def start_corrupt_forwarding(messages: DataFrame, path: str, checkpoint: str,
@@ -408,4 +408,4 @@ def start_clean_metrics_jdbc(messages: DataFrame, url: str, checkpoint: str,
             kept.unpersist()
 
     writer = scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _begin(writer, scored, available_now)
+    return begin_query(writer, scored, available_now)
