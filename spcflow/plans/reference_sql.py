@@ -432,3 +432,19 @@ SELECT "topic", "partition", "offset",
        payload
 FROM fields WHERE archivable
 """
+
+DEVICE_SILENCES_SQL = f"""
+WITH landed AS ({TELEMETRY_LANDING_SQL}),
+gaps AS (
+  SELECT device_id, received_at AS silent_from,
+         lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at) AS resumed_at
+  FROM landed WHERE device_id IS NOT NULL),
+silences AS (
+  SELECT * FROM gaps WHERE coalesce(resumed_at, (SELECT max(received_at) FROM landed))
+    > silent_from + INTERVAL 10 MINUTE)
+SELECT device_id, silent_from, resumed_at,
+       (epoch_us(resumed_at) - epoch_us(silent_from)) / 1e6 AS silence_s,
+       (SELECT count(*) FROM landed l WHERE l.device_id = s.device_id AND l.received_at >= s.resumed_at
+          AND l."timestamp" > s.silent_from AND l."timestamp" < s.resumed_at) AS recovered
+FROM silences s
+"""
