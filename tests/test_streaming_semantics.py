@@ -8,7 +8,7 @@ import json
 import os
 
 from spcflow.sources.messages import MESSAGE_SCHEMA, read_message_stream
-from spcflow.streaming.jobs import start_spc_monitor
+from spcflow.streaming.jobs import STATE_PARTITIONS_PER_CORE, start_spc_monitor
 from spcflow.streaming.monitor import END_OF_INPUT_TIME, end_of_input_payload
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -168,3 +168,21 @@ def test_state_has_one_entry_per_window_not_per_reading(spark, scratch_dir):
     stored = [sum(step["numRowsUpdated"] for step in progress["stateOperators"])
               for progress in query.recentProgress]
     assert 0 < max(stored) < 50  # five windows hold all 400 readings
+
+
+def test_state_is_dealt_by_cores_not_by_shuffle_partitions(spark, scratch_dir):
+    """Each state partition costs a micro-batch time, however few rows it has."""
+    src, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [(n, (n * 30, 1.0)) for n in range(5)], 1_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = start_spc_monitor(read_message_stream(spark, src), out, f"{scratch_dir}/cp")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    most = STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    steps = query.lastProgress.stateOperators
+    assert steps and all(step.numShufflePartitions == most for step in steps)
