@@ -14,6 +14,8 @@ from spcflow.operators.history import (
     write_bucketed_readings,
 )
 from spcflow.sinks.archive import compact_archive, read_archive
+from spcflow.sources.messages import MESSAGE_SCHEMA, read_message_stream
+from spcflow.streaming.jobs import start_dead_letter_archive
 
 UTC = dt.timezone.utc
 HISTORY = ("timestamp timestamp, device_id string, metric_name string, metric_value double, "
@@ -91,3 +93,17 @@ def test_compaction_keeps_each_letter_once(spark, scratch_dir):
     assert found()[0] == expected(first + later)
     assert compact_archive(spark, archive, compacted) > 1
     assert found() == (expected(first + later), {("04", 1), ("05", 1)})
+
+
+def test_archive_adds_one_file_per_folder_and_micro_batch(spark, scratch_dir):
+    # Dead letters made up for this test.
+    payload = bytearray(b'{"device_id": "d1", "metric_name": "m"}')
+    arrived = dt.datetime(2024, 3, 4, tzinfo=UTC)
+    spark.createDataFrame([(None, payload, "dlq", 0, offset, arrived) for offset in range(60)],
+                          MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    for query in start_dead_letter_archive(read_message_stream(spark, f"{scratch_dir}/in"),
+                                           f"{scratch_dir}/archive", f"{scratch_dir}/rejects",
+                                           f"{scratch_dir}/cp"):
+        query.awaitTermination()
+    letters = spark.read.json(f"{scratch_dir}/archive")
+    assert letters.count() == 60 and len(letters.inputFiles()) == 1
