@@ -186,3 +186,24 @@ def test_state_is_dealt_by_cores_not_by_shuffle_partitions(spark, scratch_dir):
     most = STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     steps = query.lastProgress.stateOperators
     assert steps and all(step.numShufflePartitions == most for step in steps)
+
+
+def test_a_reading_is_stored_once_for_all_its_windows(spark, scratch_dir):
+    """An hour of readings lies in 64 windows, which share a few state entries, and each window is complete
+    as soon as the watermark reaches its end."""
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [(n, (n * 60, float(n % 7))) for n in range(61)], 1_000)
+    query = start_spc_monitor(read_message_stream(spark, src), f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    query.awaitTermination()
+    stored = [sum(step["numRowsUpdated"] for step in progress["stateOperators"])
+              for progress in query.recentProgress]
+    assert 0 < max(stored) < 40
+    # The last reading, at minute 60, puts the watermark at minute 50.
+    held = {}
+    for row in spark.read.parquet(f"{scratch_dir}/out").collect():
+        end = int((row.win_end.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) // 60
+        held.setdefault(end, []).append(row.metric_value)
+        minutes = range(max(0, end - 5), end)
+        assert abs(row.moving_avg - sum(n % 7 for n in minutes) / len(minutes)) < 1e-9
+    assert {end: len(values) for end, values in held.items()} == {end: min(end, 5) for end in range(1, 51)}
