@@ -151,3 +151,20 @@ def test_leaf_table_gives_the_scores_of_the_trees(features):
         looked_up = score_matrix(x, forest)
     assert forest["table"]
     assert np.array_equal(walked, looked_up)
+
+
+def test_stored_rows_are_not_stored_again(spark, monkeypatch):
+    from spcflow.plans import forest
+
+    stored = []
+
+    def stage(rows, label):
+        stored.append(label)
+        return rows
+
+    monkeypatch.setattr(forest, "stage", stage)
+    rows = _rows(spark, 200)
+    again = forest.forest_flags(rows, identity=["id"])
+    once = forest.forest_flags(rows, identity=["id"], stored=True)
+    assert stored == ["forest_input", "forest_nodes", "forest_scores", "forest_nodes", "forest_scores"]
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
