@@ -11,6 +11,7 @@ from spcflow.functions.payloads import land_telemetry
 from spcflow.operators.baseline import attach_baseline, window_baseline
 from spcflow.operators.detectors import with_spc_flag, with_z_score
 from spcflow.operators.windows import assign_windows
+from spcflow.plans import telemetry
 from tests.helpers import T0, messages, reading
 
 GOLDEN = [
@@ -96,3 +97,17 @@ def test_salted_shuffle_join_equals_broadcast(spark):
     assert sorted(map(tuple, broadcast.select(*cols).collect())) == sorted(
         map(tuple, salted.select(*cols).collect()))
     assert salted.count() == 400 * 5
+
+
+def test_verdicts_need_no_sort(spark):
+    # the same reading in two windows; the later one gives its verdict, with null for a null score
+    row = (0, 1, T0, "d", "m", 1.0, T0, T0, 2.0, 0.5, 2.0, 1, 0)
+    later = (*row[:6], T0.replace(minute=1), T0.replace(minute=6), 3.0, 0.0, None, 0, 0)
+    names = [*telemetry.READING_COLUMNS, *telemetry.LATEST_COLUMNS]
+    verdicts = telemetry.per_message_verdicts(spark.createDataFrame([later, row], ", ".join(
+        f"{name} {kind}" for name, kind in zip(names, (
+            "int", "long", "timestamp", "string", "string", "double", "timestamp", "timestamp", "double",
+            "double", "double", "long", "long"), strict=True))), with_latest=True)
+    assert "SortAggregate" not in verdicts._jdf.queryExecution().executedPlan().toString()
+    found = verdicts.select("windows", "any_spc", *[f"latest_{c}" for c in telemetry.LATEST_COLUMNS[2:]])
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 3.0, 0.0, None, 0, 0)]
