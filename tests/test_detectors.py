@@ -99,6 +99,34 @@ def test_salted_shuffle_join_equals_broadcast(spark):
     assert salted.count() == 400 * 5
 
 
+def _shuffled_rows(spark, events, base, **kw):
+    """Rows on both sides of the shuffled join, and its result."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = attach_baseline(events, base, ["metric_name"], broadcast_max_rows=0, **kw)
+        rows = sorted(map(tuple, joined.collect()))
+        plan = joined._jdf.queryExecution().optimizedPlan()
+        while not plan.nodeName().startswith("Join"):
+            plan = plan.children().head()
+        sides = [spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, side).count()
+                 for side in (plan.left(), plan.right())]
+        return sum(sides), rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("metrics, length, most", [(2, "5 minutes", 800), (2, "150 seconds", 800),
+                                                   (400, "5 minutes", 4000)])
+def test_shuffled_join_repeats_the_smaller_side(spark, metrics, length, most):
+    payloads = [reading(1.0 + i % 5, seconds=i % 60, metric=f"m{i % metrics}") for i in range(400)]
+    landed = land_telemetry(messages(spark, payloads))
+    base = window_baseline(landed, ["metric_name"], "metric_value", length=length)
+    rows, shuffled = _shuffled_rows(spark, landed, base, length=length)
+    assert rows <= most
+    broadcast = attach_baseline(landed, base, ["metric_name"], length=length)
+    assert shuffled == sorted(map(tuple, broadcast.collect()))
+
+
 def test_verdicts_need_no_sort(spark):
     # the same reading in two windows; the later one gives its verdict, with null for a null score
     row = (0, 1, T0, "d", "m", 1.0, T0, T0, 2.0, 0.5, 2.0, 1, 0)
