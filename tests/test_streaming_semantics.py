@@ -207,3 +207,20 @@ def test_a_reading_is_stored_once_for_all_its_windows(spark, scratch_dir):
         minutes = range(max(0, end - 5), end)
         assert abs(row.moving_avg - sum(n % 7 for n in minutes) / len(minutes)) < 1e-9
     assert {end: len(values) for end, values in held.items()} == {end: min(end, 5) for end in range(1, 51)}
+
+
+def test_copies_are_found_where_readings_wait_for_their_windows(spark, scratch_dir):
+    """One state step does the whole work, and a message that comes again, in the same file or a later
+    one, counts once in every window."""
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    _write_batch(spark, src, 0, [(0, (0, 1.0)), (1, (10, 3.0)), (0, (0, 1.0))], 1_000)
+    _write_batch(spark, src, 1, [(1, (10, 3.0)), (2, (20, 5.0)), (0, (0, 1.0))], 1_010)
+    _marker_batches(spark, src, 2, 2_000)
+    query = start_spc_monitor(read_message_stream(spark, src, max_files_per_trigger=1),
+                              f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    query.awaitTermination()
+    assert {len(progress["stateOperators"]) for progress in query.recentProgress} == {1}
+    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert sorted(row.offset for row in rows) == [0] * 5 + [1] * 5 + [2] * 5
+    assert {row.moving_avg for row in rows} == {3.0}
