@@ -168,3 +168,38 @@ def test_stored_rows_are_not_stored_again(spark, monkeypatch):
     once = forest.forest_flags(rows, identity=["id"], stored=True)
     assert stored == ["forest_input", "forest_nodes", "forest_scores", "forest_nodes", "forest_scores"]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_percentile_reads_a_stored_table_as_it_is(spark, monkeypatch):
+    from spcflow.operators import quantiles
+
+    stored = []
+
+    def stage(rows, label):
+        stored.append(label)
+        return rows
+
+    monkeypatch.setattr(quantiles, "stage", stage)
+    rows = spark.createDataFrame([(float(n % 97),) for n in range(500)] + [(None,)], "v double")
+    again = quantiles.exact_percentile(rows, "v", 0.95).collect()
+    assert stored == ["percentile_values", "percentile_state"]
+    stored.clear()
+    assert quantiles.exact_percentile(rows, "v", 0.95, stored=True).collect() == again
+    assert stored == ["percentile_state"]
+
+
+def test_scored_telemetry_is_not_written_before_it_is_scored(spark, tables_dir, monkeypatch):
+    from spcflow.plans import forest
+
+    stored = []
+    real = forest.stage
+
+    def stage(rows, label):
+        stored.append(label)
+        return real(rows, label)
+
+    monkeypatch.setattr(forest, "stage", stage)
+    once = forest.iforest_scores(spark, tables_dir).collect()
+    assert stored == ["forest_nodes"]
+    written = forest.forest_scores(forest._scored(spark, tables_dir)).select(*forest.SCORE_COLUMNS)
+    assert sorted(map(str, once)) == sorted(map(str, written.collect()))
