@@ -98,3 +98,18 @@ def test_malformed_json_is_rejected(spark):
     assert [row.device_id for row in landed.collect()] == ["d", None, None, None]
     archivable = landed.select(is_archivable(landed.json_payload)).collect()
     assert [bool(row[0]) for row in archivable] == [True, False, False, False]
+
+
+def test_fault_recall_stores_no_message_texts(spark, tables_dir, monkeypatch):
+    from spcflow.plans import forest, sensors
+
+    stored = {}
+    for module in (forest, sensors):
+        def stage(rows, label, real=module.stage):
+            stored[label] = set(rows.columns)
+            return real(rows, label)
+
+        monkeypatch.setattr(module, "stage", stage)
+    routing.sensor_fault_recall(spark, tables_dir)
+    assert {"valid_readings", "forest_scores"} <= set(stored)
+    assert not any("json_payload" in columns for columns in stored.values())
